@@ -1,3 +1,16 @@
 """End-to-end batch jobs. Each job takes a session and the folder holding the input tables
 (plus job parameters) and returns its result as a DataFrame; jobs that also write files or
 tables do so under the shared folder named by ``spark.checkpoint.dir`` unless told otherwise."""
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """SQL, runnable by DuckDB over the tables registered as views under their names, stating
+    what each job returns; one ``sql/<job>.sql`` file per job whose result SQL can state."""
+    folder = resources.files(__package__) / "sql"
+    return {
+        entry.name[:-4]: entry.read_text(encoding="utf-8")
+        for entry in sorted(folder.iterdir(), key=lambda e: e.name)
+        if entry.name.endswith(".sql")
+    }

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rowsmith.functions.records import line_amount, pmod_even
 from rowsmith.functions.text import title_case
@@ -152,7 +151,7 @@ def order_lines_flat_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Schema of the nested order table.
-NESTED_ORDER_SCHEMA = StructType.fromDDL(
+NESTED_ORDER_SCHEMA = (
     "orderid BIGINT, customerid STRING, orderdate DATE, freight DECIMAL(18,2), "
     "lines ARRAY<STRUCT<productid: BIGINT, unitprice: DECIMAL(18,2), quantity: INT, discount: DECIMAL(18,2)>>"
 )

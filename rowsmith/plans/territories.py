@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rowsmith.functions.records import csv_line, int_from_text, json_object, pmod_even
 from rowsmith.functions.text import first_letter_key
@@ -177,7 +176,7 @@ def region_case_fan_out(spark: SparkSession, root: str, out: str | None = None)
 
 
 # Schema of the nested region table.
-NESTED_REGION_SCHEMA = StructType.fromDDL(
+NESTED_REGION_SCHEMA = (
     "regionid BIGINT, regionname STRING, territories ARRAY<STRUCT<territoryid: BIGINT, territoryname: STRING>>"
 )
 

@@ -21,11 +21,15 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)}{where}")
 
 
-def ensure_table(spark: SparkSession, name: str, schema: StructType, fmt: str = "parquet") -> bool:
-    """Create an empty table with ``schema`` when absent; True when it was created."""
+def ensure_table(spark: SparkSession, name: str, schema: StructType | str, fmt: str = "parquet") -> bool:
+    """Create an empty table with ``schema`` (a StructType or DDL text) when absent; True when
+    it was created."""
     if spark.catalog.tableExists(name):
         return False
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    if isinstance(schema, str):
+        columns = schema
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({columns}) USING {fmt}")
     return True
 
