@@ -37,10 +37,15 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",",
-                   header: bool = True, mode: str = "FAILFAST") -> DataFrame:
-    """Read delimited text under a declared schema; malformed rows fail the job by default."""
+                   header: bool = True, mode: str = "FAILFAST", multi_line: bool = False) -> DataFrame:
+    """Read delimited text under a declared schema; malformed rows fail the job by default.
+
+    ``multi_line`` allows quoted values holding line breaks; such a file is then read by one task,
+    so leave it off for inputs whose values never break lines.
+    """
     return (
         spark.read.schema(schema)
+        .option("multiLine", multi_line)
         .option("sep", sep)
         .option("header", header)
         .option("quote", '"')
