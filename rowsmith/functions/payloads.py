@@ -53,9 +53,9 @@ def decoded_points(messages: DataFrame, columns: list[str] | None = None) -> Dat
 
     Copies of a message share ``message_id`` and are identical, so they are dropped after
     decoding and projecting to ``columns``: the de-duplication shuffle then carries a few typed
-    columns instead of whole payloads.
+    columns instead of whole payloads, and runs as a hash aggregate over those columns.
     """
     names = [n for n, _ in POINT_FIELDS] + ["event_time", "publish_time"]
     wanted = names if columns is None else columns
     points = decode_points(messages, keep=["message_id", "publish_time"])
-    return points.where("decoded").select("message_id", *wanted).dropDuplicates(["message_id"])
+    return points.where("decoded").select("message_id", *wanted).distinct()

@@ -174,3 +174,9 @@ def constant_lookup(key: Column, mapping: dict, default: str) -> Column:
     """Decode ``key`` through a fixed literal map, ``default`` when the key is null or absent."""
     entries = [F.lit(x) for pair in mapping.items() for x in pair]
     return F.coalesce(F.try_element_at(F.create_map(*entries), key), F.lit(default))
+
+
+def unnest(grouped: DataFrame, array_name: str, keep: list[str]) -> DataFrame:
+    """Expand an array of child records back into rows, each carrying the ``keep`` columns of
+    its parent row. Parents with an empty array produce no rows."""
+    return grouped.select(*keep, F.inline(F.col(array_name)))

@@ -102,3 +102,24 @@ def combine(df: DataFrame, keys: list[str], fn: CombineFn) -> DataFrame:
 
     partials = df.mapInPandas(partial, f"{key_ddl}, {fn.accumulator}")
     return partials.groupBy(*keys).applyInPandas(final, f"{key_ddl}, {fn.output}")
+
+
+def python_title(texts: pd.Series) -> pd.Series:
+    """Python's own title-casing of each text, one Arrow batch at a time (nulls stay null)."""
+    return texts.map(lambda t: t.title() if isinstance(t, str) else None)
+
+
+def split_rows_udtf(sep: str):
+    """A Python table function emitting (position, field) for every ``sep``-separated field of a
+    line; the separator is a constructor argument fixed when the function is built."""
+    from pyspark.sql.functions import udtf
+
+    @udtf(returnType="position: int, field: string")
+    class SplitFields:
+        def eval(self, line: str):
+            if line is None:
+                return
+            for i, field in enumerate(line.split(sep), start=1):
+                yield i, field
+
+    return SplitFields

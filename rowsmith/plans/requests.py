@@ -30,8 +30,13 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_messages(requests: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per ``message_id`` carrying ``columns``."""
-    return requests.select("message_id", *columns).dropDuplicates(["message_id"])
+    """One row per ``message_id`` carrying ``columns``.
+
+    Copies of a message are identical rows, so a plain ``distinct`` over the projected columns
+    drops them; it runs as a hash aggregate on the keys alone (``dropDuplicates`` on one column
+    would carry the other columns in sort-based ``first`` buffers).
+    """
+    return requests.select("message_id", *columns).distinct()
 
 
 def requests_per_user(spark: SparkSession, root: str) -> DataFrame:

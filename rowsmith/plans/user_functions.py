@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.operators.udfs import CombineFn, combine, map_with_resource
+from rowsmith.operators.udfs import CombineFn, combine, map_with_resource, python_title, split_rows_udtf
 from rowsmith.plans.territories import NO_REGION, REGION_NAMES
 from rowsmith.sources.tables import read_table
 
@@ -69,3 +69,21 @@ def territory_region_decode_per_partition(spark: SparkSession, root: str) -> Dat
         t, setup=lambda: dict(REGION_NAMES), process=_decode_regions,
         schema="territoryid BIGINT, territoryname STRING, regionid BIGINT, regionname STRING",
     )
+
+
+def ship_city_python_title(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct ship city title-cased by Python's string title function, through a
+    vectorised (Arrow-batched) scalar function; a cross-check of the JVM ``title_case``."""
+    cities = read_table(spark, root, "order_headers").select("shipcity").distinct()
+    title = F.pandas_udf(python_title, "string")
+    return cities.select("shipcity", title(F.col("shipcity")).alias("city_title"))
+
+
+def customer_line_fields_udtf(spark: SparkSession, root: str) -> DataFrame:
+    """One row per comma-separated field of every customer line, produced by a Python table
+    function joined laterally to the lines; a cross-check of ``customer_line_fields``."""
+    lines = read_table(spark, root, "customer_lines").select("line_no", "value")
+    spark.udtf.register("split_fields", split_rows_udtf(","))
+    return spark.sql(
+        "SELECT l.line_no, f.position, f.field FROM {lines} l, LATERAL split_fields(l.value) f", lines=lines
+    )
