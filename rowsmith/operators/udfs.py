@@ -5,8 +5,9 @@ cannot state.
   a client), use it for every batch of that partition, and release it even when a batch fails.
 * ``combine``: a user-defined mergeable aggregate (create / add / merge / finish) run in two
   phases like Spark's own aggregates: each task folds its rows into one accumulator per key, and
-  only those partial accumulators are shuffled and merged. A hot key therefore sends at most one
-  row per task to the merge, never all of its input rows.
+  only those partial accumulators are shuffled (hash-partitioned on the keys) and merged, every
+  key of a partition in one Arrow stream. A hot key therefore sends at most one row per task to
+  the merge, never all of its input rows.
 """
 
 from __future__ import annotations
@@ -95,13 +96,22 @@ def combine(df: DataFrame, keys: list[str], fn: CombineFn) -> DataFrame:
         records = [dict(zip(keys, k)) | dict(zip(acc_names, acc)) for k, acc in accs.items()]
         yield pd.DataFrame.from_records(records, columns=keys + acc_names)
 
-    def final(group: pd.DataFrame) -> pd.DataFrame:
-        key = [group[k].iloc[0] for k in keys]
-        acc = fn.merge([tuple(row) for row in group[acc_names].itertuples(index=False, name=None)])
-        return pd.DataFrame([key + list(fn.finish(acc))], columns=keys + out_names)
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Every partial of a key is in this partition (hash-partitioned on the keys); partials
+        # are merged as they stream in, so memory holds one accumulator per key.
+        merged: dict[tuple, tuple] = {}
+        for batch in batches:
+            for key, rows in batch.groupby(keys, dropna=False, sort=False):
+                key = key if isinstance(key, tuple) else (key,)
+                parts = list(rows[acc_names].itertuples(index=False, name=None))
+                if key in merged:
+                    parts.append(merged[key])
+                merged[key] = fn.merge(parts)
+        records = [list(k) + list(fn.finish(acc)) for k, acc in merged.items()]
+        yield pd.DataFrame(records, columns=keys + out_names)
 
     partials = df.mapInPandas(partial, f"{key_ddl}, {fn.accumulator}")
-    return partials.groupBy(*keys).applyInPandas(final, f"{key_ddl}, {fn.output}")
+    return partials.repartition(*keys).mapInPandas(final, f"{key_ddl}, {fn.output}")
 
 
 def python_title(texts: pd.Series) -> pd.Series:

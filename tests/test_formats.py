@@ -103,3 +103,12 @@ def test_record_rendering(spark):
     assert '00123,"say ""hi"", then go",1' in got
     assert got["8,,0"] == '{"id":"8","name":null,"n":0}'
     assert '7, padded ,-3' in got
+
+
+def test_preview_and_per_partition_visit(spark, capsys):
+    df = _df(spark)
+    df.show(2)
+    assert "00123" in capsys.readouterr().out
+    seen = spark.sparkContext.accumulator(0)
+    df.foreachPartition(lambda rows: seen.add(sum(1 for _ in rows)))
+    assert seen.value == len(ROWS)
