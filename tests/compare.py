@@ -32,10 +32,14 @@ def normalise(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
-    if isinstance(value, (list, tuple)):
+    if isinstance(value, list):
+        # Arrays are compared as multisets: their element order is open.
+        return tuple(sorted((normalise(v) for v in value), key=repr))
+    if isinstance(value, tuple):
         return tuple(normalise(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, normalise(v)) for k, v in value.items()))
+        # A struct from DuckDB: its field values in declared order.
+        return tuple(normalise(v) for v in value.values())
     return value
 
 
