@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +74,8 @@ def trade_tables_convert(spark: SparkSession, root: str, out: str | None = None,
     """Write every trade table in every format, read each copy back under the source schema and
     check it against the source. Returns (table_name, format_name, row_count) per copy.
 
-    Each source is read once and kept (memory, spilling to disk) while its copies are written.
+    Each source is read once and kept (memory, spilling to disk) while its copies are written;
+    the copies of one table are written and checked by concurrent Spark jobs.
     """
     base = output_path(spark, "trade_tables_convert", out)
     rows = []
@@ -80,13 +83,19 @@ def trade_tables_convert(spark: SparkSession, root: str, out: str | None = None,
         source = read_table(spark, root, name).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             expected = content_signature(source)
-            for fmt in formats or CONVERT_FORMATS:
+
+            def copy(fmt: str, name: str = name, source: DataFrame = source,
+                     expected: tuple[int, int] = expected) -> tuple[str, str, int]:
                 path = f"{base}/{name}/{fmt}"
                 files.write_format(source, path, fmt)
                 got = content_signature(files.read_format(spark, path, fmt, source.schema))
                 if got != expected:
                     raise CopyMismatch(f"{name} as {fmt}: read back {got}, expected {expected}")
-                rows.append((name, fmt, got[0]))
+                return name, fmt, got[0]
+
+            wanted = formats or CONVERT_FORMATS
+            with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
+                rows.extend(pool.map(copy, wanted))
         finally:
             source.unpersist()
     report("trade_tables_convert", copies=len(rows))
