@@ -85,3 +85,23 @@ def not_yet_written(rows: DataFrame, written: DataFrame, keys: list[str]) -> Dat
     """Rows whose keys are not in ``written`` (null-safe on every key)."""
     cond = [rows[k].eqNullSafe(written[k]) for k in keys]
     return rows.join(written.select(*keys), cond, "left_anti")
+
+
+# Partition column of tables written by micro-batches: the id of the batch that wrote the rows.
+BATCH_COLUMN = "batch_id"
+
+
+def ensure_batch_table(spark: SparkSession, table: str, schema: str) -> None:
+    """Create ``table`` with the columns of ``schema`` plus a ``batch_id`` partition column."""
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} ({schema}, {BATCH_COLUMN} BIGINT) USING parquet "
+                  f"PARTITIONED BY ({BATCH_COLUMN})")
+
+
+def overwrite_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Replace the ``batch_id`` partition of ``table`` with ``rows``: a micro-batch replayed after a
+    failure rewrites its rows instead of adding them twice."""
+    rows.sparkSession.sql(
+        f"INSERT OVERWRITE TABLE {table} PARTITION ({BATCH_COLUMN} = {int(batch_id)}) SELECT * FROM {{rows}}",
+        rows=rows,
+    )

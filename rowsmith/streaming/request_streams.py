@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from rowsmith.plans.common import output_path, run_database
 from rowsmith.session import ensure_checkpoint_dir
 from rowsmith.streaming.common import (
-    batch_source, not_yet_written, open_windows, refuse_if_filled, run_to_end, since, stream_source,
+    BATCH_COLUMN, batch_source, ensure_batch_table, not_yet_written, open_windows, overwrite_batch, refuse_if_filled,
+    run_to_end, since, stream_source,
 )
 
 WINDOW = "2 minutes"
 MAX_DELAY = "2 hours"
-# Partition column of the window tables: the micro-batch that wrote the rows.
-BATCH_COLUMN = "batch_id"
 # Batch id of the rows written when a bounded input ends (the windows still open then).
 FINAL_BATCH = -1
 
@@ -53,21 +52,14 @@ def error_window_counts(kept: DataFrame, window: str = WINDOW) -> DataFrame:
 
 def _write_batches(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Each micro-batch replaces its own partition, so a batch replayed after a failure
-        # rewrites its rows instead of adding them twice.
-        batch.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION ({BATCH_COLUMN} = {int(batch_id)}) SELECT * FROM {{rows}}",
-            rows=batch,
-        )
+        overwrite_batch(batch, table, batch_id)
     return write
 
 
 def _windowed_to_table(spark: SparkSession, source_folder: str, aggregate, schema: str, keys: list[str],
                        table: str, checkpoint: str, final: bool, files_per_batch: int | None) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    if not spark.catalog.tableExists(table):
-        spark.sql(f"CREATE TABLE {table} ({schema}, {BATCH_COLUMN} BIGINT) USING parquet "
-                  f"PARTITIONED BY ({BATCH_COLUMN})")
+    ensure_batch_table(spark, table, schema)
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     refuse_if_filled(spark, table, checkpoint)
     stream = aggregate(kept_requests(stream_source(spark, source_folder, "requests", files_per_batch)))

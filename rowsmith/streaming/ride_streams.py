@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.payloads import POINT_FIELDS, decode_points
 from rowsmith.functions.records import utc_text
-from rowsmith.plans.common import output_path
-from rowsmith.streaming.common import batch_source, not_yet_written, open_windows, run_to_end, since, stream_source
+from rowsmith.plans.common import output_path, run_database
+from rowsmith.streaming.common import (
+    batch_source, ensure_batch_table, not_yet_written, open_windows, overwrite_batch, run_to_end, since, stream_source,
+)
 
 WINDOW = "15 seconds"
 MAX_DELAY = "2 hours"
@@ -25,43 +27,47 @@ STATUS_TOTAL_SCHEMA = (
 )
 
 
-def _write_batch(out: str):
+# Columns of a decoded point as stored, with their types.
+POINT_TABLE_SCHEMA = "message_id BIGINT, " + ", ".join(
+    f"{name} {'TIMESTAMP' if name == 'event_time' else dict(POINT_FIELDS)[name].upper()}"
+    for name in POINT_COLUMNS[1:]
+)
+QUARANTINE_SCHEMA = "message_id BIGINT, payload STRING"
+
+
+def _write_batch(points: str, quarantine: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Each micro-batch goes to its own folder, overwritten on a retry, so a replayed batch
-        # after a failure replaces its earlier partial output instead of duplicating it.
         batch.persist()
         try:
-            batch.where("decoded").select(*POINT_COLUMNS).write.mode("overwrite").parquet(
-                f"{out}/points/batch={batch_id}")
-            batch.where(~F.col("decoded")).select("message_id", "payload").write.mode("overwrite").parquet(
-                f"{out}/quarantine/batch={batch_id}")
+            overwrite_batch(batch.where("decoded").select(*POINT_COLUMNS), points, batch_id)
+            overwrite_batch(batch.where(~F.col("decoded")).select("message_id", "payload"), quarantine, batch_id)
         finally:
             batch.unpersist()
     return write
 
 
-def ride_messages_decode_stream(spark: SparkSession, root: str, out: str | None = None,
+def ride_messages_decode_stream(spark: SparkSession, root: str, database: str | None = None,
                                 checkpoint: str | None = None, max_delay: str = MAX_DELAY,
                                 files_per_batch: int | None = None) -> DataFrame:
-    """Decode each distinct message into a typed point; payloads that are not JSON objects go to
-    a quarantine output with their message id. Returns the decoded points written so far."""
-    out = output_path(spark, "ride_messages_decode", out)
-    checkpoint = checkpoint or f"{out}/_checkpoint"
+    """Decode each distinct message into a typed point, written to the ``ride_points`` table;
+    payloads that are not JSON objects go, with their message id, to ``ride_quarantine``.
+    Returns the decoded points written so far."""
+    database = database or run_database(spark, "rides")
+    points, quarantine = f"{database}.ride_points", f"{database}.ride_quarantine"
+    ensure_batch_table(spark, points, POINT_TABLE_SCHEMA)
+    ensure_batch_table(spark, quarantine, QUARANTINE_SCHEMA)
+    checkpoint = checkpoint or output_path(spark, "ride_messages_decode_checkpoint", None)
     stream = stream_source(spark, root, "ride_messages", files_per_batch)
     once = stream.withWatermark("publish_time", max_delay).dropDuplicates(["message_id", "publish_time"])
     decoded = decode_points(once, keep=["message_id", "payload"])
-    query = (decoded.writeStream.foreachBatch(_write_batch(out)).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = (decoded.writeStream.foreachBatch(_write_batch(points, quarantine))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(query)
-    return read_points(spark, out)
-
-
-def read_points(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/points").select(*POINT_COLUMNS)
+    return spark.table(points).select(*POINT_COLUMNS)
 
 
-def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/quarantine").select("message_id", "payload")
+def read_quarantine(spark: SparkSession, database: str) -> DataFrame:
+    return spark.table(f"{database}.ride_quarantine").select("message_id", "payload")
 
 
 def kept_points(messages: DataFrame, max_delay: str = MAX_DELAY) -> DataFrame:

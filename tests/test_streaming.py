@@ -141,14 +141,14 @@ RIDE_FILES = [
 
 def test_ride_decode_stream_quarantines_bad_payloads(spark):
     folder = _local(fresh_path(spark, "rides-stream"))
-    out = fresh_path(spark, "rides-out")
+    db = _table(spark)
     _write_files(folder, "ride_messages", RIDE_FILES, RIDE_SCHEMA)
-    points = ride_streams.ride_messages_decode_stream(spark, folder, out, files_per_batch=1)
+    points = ride_streams.ride_messages_decode_stream(spark, folder, db, files_per_batch=1)
     got = {r["message_id"]: r for r in points.collect()}
     assert sorted(got) == [1, 2, 4, 6, 7]
     assert got[4]["passenger_count"] == 3 and got[7]["passenger_count"] is None
     assert got[1]["event_time"] == dt.datetime(2024, 3, 4, 10, 0, 1)
-    assert sorted(r["message_id"] for r in ride_streams.read_quarantine(spark, out).collect()) == [3, 5]
+    assert sorted(r["message_id"] for r in ride_streams.read_quarantine(spark, db).collect()) == [3, 5]
 
 
 def test_ride_status_totals_drop_enroute_and_late_points(spark):
