@@ -48,13 +48,17 @@ def one_per_key(df: DataFrame, keys: list[str], columns: list[str] | None = None
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
 
 
-def attach_parent(child: DataFrame, parent: DataFrame, key: str, parent_columns: list[str]) -> DataFrame:
+def attach_parent(child: DataFrame, parent: DataFrame, key: str, parent_columns: list[str],
+                  clash_prefix: str = "parent_") -> DataFrame:
     """Every child row once, with the columns of one parent row for its key.
 
     Children without a parent keep null parent columns; parents without children disappear.
+    A parent column whose name a child column already uses is kept too, renamed with
+    ``clash_prefix``, so neither side's value is lost.
     """
     parents = one_per_key(parent, [key], parent_columns)
-    return child.join(parents, on=key, how="left")
+    renamed = [F.col(c).alias(clash_prefix + c if c in child.columns else c) for c in parents.columns if c != key]
+    return child.join(parents.select(key, *renamed), on=key, how="left")
 
 
 @dataclass
@@ -79,13 +83,20 @@ def nest_children(
     array_name: str = "children",
     sort_children: bool = False,
     label: str = "nest",
+    orphans: str = "drop",
 ) -> Nested:
     """One row per distinct parent key with an array of its children (keys removed).
 
     Childless parents get an empty array, never null. Children are grouped before the join,
     with map-side partial aggregation, and joined with a full outer join so orphans are counted
     in the same pass (``orphan_count``) rather than by a second scan.
+
+    ``orphans`` decides what happens to children whose key has no parent: ``drop`` (leave them
+    out; they are counted), ``keep`` (one extra row per orphan key, parent columns null) or
+    ``error`` (computing the result fails on the first orphan key).
     """
+    if orphans not in ("drop", "keep", "error"):
+        raise ValueError(f"orphans must be drop, keep or error, not {orphans!r}")
     parents = one_per_key(parent, [key], parent_columns)
     groups = child.groupBy(key).agg(
         F.collect_list(F.struct(*child_fields)).alias(array_name), F.count(F.lit(1)).alias("_n")
@@ -98,9 +109,12 @@ def nest_children(
     children = F.coalesce(F.col(array_name), F.array().cast(groups.schema[array_name].dataType))
     if sort_children:
         children = F.sort_array(children)
-    rows = observed.where(F.col("_parent").isNotNull()).select(
-        key, *[c for c in parent_columns if c != key], children.alias(array_name)
-    )
+    if orphans == "drop":
+        observed = observed.where(F.col("_parent").isNotNull())
+    elif orphans == "error":
+        failure = F.raise_error(F.concat(F.lit(f"orphan children for key {key}="), F.col(key).cast("string")))
+        observed = observed.where(F.when(F.col("_parent").isNull(), failure).otherwise(F.lit(True)))
+    rows = observed.select(key, *[c for c in parent_columns if c != key], children.alias(array_name))
     orphans = child.join(parents.select(key), on=key, how="left_anti")
     return Nested(rows, orphans, observation)
 
@@ -120,27 +134,42 @@ def merge_into_children(nested: DataFrame, array_name: str, parent_fields: list[
                          merged.alias(out))
 
 
+def _null_stand_in(dtype) -> Column | None:
+    """A value of ``dtype`` that stands in for null in a grouping key, or None for other types."""
+    name = dtype.typeName()
+    if name in ("byte", "short", "integer", "long", "float", "double") or name.startswith("decimal"):
+        return F.lit(0).cast(dtype)
+    if name == "string":
+        return F.lit("")
+    if name == "boolean":
+        return F.lit(False)
+    if name in ("date", "timestamp", "timestamp_ntz"):
+        return F.lit(0).cast("timestamp").cast(dtype)
+    return None
+
+
 def cogroup(inputs: dict[str, tuple[DataFrame, list[str | Column]]], key: str) -> DataFrame:
     """One row per key found in any input, with one array per input (empty when absent).
 
-    Each input is aggregated to one row per key first (partial aggregation on the map side),
-    then the per-input groups are fully outer-joined with null-safe key equality.
+    Each input is aggregated to one row per key first (partial aggregation on the map side).
+    The groups are keyed by the pair (key is null, key with null replaced): plain equality on that
+    pair is null-safe, and it is the same partitioning the aggregates produced, so the full outer
+    joins of the per-input groups need no further shuffle.
     """
+    dtype = next(iter(inputs.values()))[0].schema[key].dataType
+    stand_in = _null_stand_in(dtype)
+    if stand_in is None:
+        raise TypeError(f"cogroup key {key} of type {dtype.simpleString()} is not supported")
     result = None
     for name, (df, fields) in inputs.items():
-        grouped = df.groupBy(key).agg(F.collect_list(F.struct(*fields)).alias(name))
-        if result is None:
-            result = grouped
-            continue
-        joined = result.join(grouped, result[key].eqNullSafe(grouped[key]), "full")
-        result = joined.select(F.coalesce(result[key], grouped[key]).alias(key),
-                               *[result[c] for c in result.columns if c != key], grouped[name])
+        grouped = df.groupBy(F.col(key).isNull().alias("_null"), F.coalesce(F.col(key), stand_in).alias("_k")).agg(
+            F.collect_list(F.struct(*fields)).alias(name)
+        )
+        result = grouped if result is None else result.join(grouped, ["_null", "_k"], "full")
     assert result is not None
-    schemas = {name: None for name in inputs}
-    out = [F.col(key)]
-    for name in schemas:
-        dtype = result.schema[name].dataType
-        out.append(F.coalesce(F.col(name), F.array().cast(dtype)).alias(name))
+    out = [F.when(~F.col("_null"), F.col("_k")).alias(key)]
+    for name in inputs:
+        out.append(F.coalesce(F.col(name), F.array().cast(result.schema[name].dataType)).alias(name))
     return result.select(*out)
 
 

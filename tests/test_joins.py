@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowsmith.operators.joins import (
@@ -98,3 +99,25 @@ def test_constant_lookup_defaults_null_and_unknown_keys(spark):
     got = [r["v"] for r in df.select(constant_lookup(F.col("k"), {1: "North", 2: "South"}, "No Region").alias("v"))
            .collect()]
     assert got == ["North", "South", "No Region", "No Region"]
+
+
+def test_nest_orphan_policies(spark):
+    kept = nest_children(_parents(spark), _children(spark), "parent_id", ["parent_name"], ["child_name"],
+                         "children", orphans="keep").rows
+    rows = {r["parent_id"]: (r["parent_name"], len(r["children"])) for r in kept.collect()}
+    assert rows == {1: ("Vowel", 2), 2: ("Consonant", 3), 3: (None, 1), 4: ("Unknown", 0)}
+    failing = nest_children(_parents(spark), _children(spark), "parent_id", ["parent_name"], ["child_name"],
+                            "children", orphans="error").rows
+    with pytest.raises(Exception, match="orphan children"):
+        failing.collect()
+    clean = _children(spark).where("parent_id <> 3")
+    ok = nest_children(_parents(spark), clean, "parent_id", ["parent_name"], ["child_name"], "children",
+                       orphans="error").rows
+    assert ok.count() == 3
+
+
+def test_attach_parent_keeps_both_sides_of_a_name_clash(spark):
+    child = spark.createDataFrame([(1, "child")], "k BIGINT, name STRING")
+    parent = spark.createDataFrame([(1, "parent")], "k BIGINT, name STRING")
+    row = attach_parent(child, parent, "k", ["name"]).first()
+    assert row.asDict() == {"k": 1, "name": "child", "parent_name": "parent"}
