@@ -55,15 +55,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
-
-
-def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read table ``name`` under ``root`` as a stream of its Parquet files.
-
-    ``root`` may hold one file per table (``name.parquet``) or a folder of that name holding many
-    files that arrive over time; either way only the table's own files are picked up.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
