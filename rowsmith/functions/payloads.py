@@ -2,8 +2,7 @@
 
 Every field is first read as text, then cast: a numeric string therefore reads as its number,
 and a value of the wrong type becomes null instead of voiding the whole record. A payload is
-decodable only when it is a JSON object (``json_object_keys`` is null for anything else,
-including cut-off text).
+decodable only when it parses as a JSON object.
 """
 
 from __future__ import annotations
@@ -24,7 +23,9 @@ POINT_FIELDS: list[tuple[str, str]] = [
     ("passenger_count", "bigint"),
 ]
 
-_TEXT_SCHEMA = ", ".join(f"`{name}` STRING" for name, _ in POINT_FIELDS)
+# Column of the parsed record that receives the raw text of a payload that does not parse.
+CORRUPT = "_corrupt_record"
+_TEXT_SCHEMA = ", ".join(f"`{name}` STRING" for name, _ in POINT_FIELDS) + f", `{CORRUPT}` STRING"
 
 
 def is_json_object(payload: Column) -> Column:
@@ -37,15 +38,22 @@ def decode_points(messages: DataFrame, payload_col: str = "payload", keep: list[
 
     ``event_time`` is the payload timestamp (ISO 8601, offset honoured) as an instant.
     ``keep`` lists input columns carried along (default: all but the payload).
+
+    Each payload is parsed exactly once: the parsed record comes out of a one-element generator,
+    so the optimizer cannot copy the parse into every field access or pushed-down filter. A
+    payload that is not a JSON object (cut-off text, an array, a bare value) lands in the
+    parser's corrupt-record column; an empty payload parses to no record at all.
     """
     keep = [c for c in messages.columns if c != payload_col] if keep is None else keep
-    parsed = F.from_json(F.col(payload_col), _TEXT_SCHEMA)
+    parsed = F.from_json(F.col(payload_col), _TEXT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+    staged = messages.select(*keep, F.explode(F.array(parsed)).alias("_p"))
+    decoded = F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT}").isNull()
     typed = [
-        (parsed[name] if kind == "string" else parsed[name].try_cast(kind)).alias(name)
+        (F.col(f"_p.{name}") if kind == "string" else F.col(f"_p.{name}").try_cast(kind)).alias(name)
         for name, kind in POINT_FIELDS
     ]
-    staged = messages.select(*keep, is_json_object(F.col(payload_col)).alias("decoded"), *typed)
-    return staged.withColumn("event_time", F.col("timestamp").try_cast("timestamp"))
+    out = staged.select(*keep, decoded.alias("decoded"), *typed)
+    return out.withColumn("event_time", F.col("timestamp").try_cast("timestamp"))
 
 
 def decoded_points(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:

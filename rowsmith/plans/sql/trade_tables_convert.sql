@@ -5,5 +5,10 @@ WITH counts AS (
   UNION ALL SELECT 'products', COUNT(*) FROM products
   UNION ALL SELECT 'order_headers', COUNT(*) FROM order_headers
   UNION ALL SELECT 'order_details', COUNT(*) FROM order_details)
-SELECT table_name, format_name, row_count
-FROM counts CROSS JOIN (VALUES ('orc'), ('parquet'), ('avro'), ('json')) AS f(format_name)
+SELECT table_name, 'orc' AS format_name, row_count FROM counts
+UNION ALL
+SELECT table_name, 'parquet' AS format_name, row_count FROM counts
+UNION ALL
+SELECT table_name, 'avro' AS format_name, row_count FROM counts
+UNION ALL
+SELECT table_name, 'json' AS format_name, row_count FROM counts

@@ -16,6 +16,8 @@ from rowsmith.sources.tables import TRADE_TABLES, read_table, schema_of
 
 # Formats each trade table is converted to.
 CONVERT_FORMATS = ["orc", "parquet", "avro", "json"]
+# Delimited text formats of the same conversion.
+DELIMITED_FORMATS = ["csv", "tsv"]
 
 
 def order_headers_table_copy(spark: SparkSession, root: str, fmt: str = "orc",
@@ -102,6 +104,12 @@ def trade_tables_convert(spark: SparkSession, root: str, out: str | None = None,
     return spark.createDataFrame(rows, "table_name STRING, format_name STRING, row_count BIGINT")
 
 
+def trade_tables_convert_delimited(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Convert each trade table into CSV and TSV copies with a header line, checking each copy
+    against its source; returns (table_name, format_name, row_count) per copy."""
+    return trade_tables_convert(spark, root, out, formats=DELIMITED_FORMATS)
+
+
 def order_details_tsv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Order lines written as tab-separated text with a header, then read back typed."""
     path = output_path(spark, "order_details_tsv_export", out)

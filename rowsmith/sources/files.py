@@ -126,11 +126,12 @@ def write_lines(lines: Column | str, df: DataFrame, path: str) -> None:
 
 
 def write_format(df: DataFrame, path: str, fmt: str) -> None:
-    """Write a full copy of ``df`` in format ``fmt`` (parquet, orc, json, avro or csv)."""
+    """Write a full copy of ``df`` in format ``fmt`` (parquet, orc, json, avro, csv or tsv);
+    delimited copies carry a header line."""
     if fmt == "json":
         write_json_lines(df, path)
-    elif fmt == "csv":
-        write_delimited(df, path)
+    elif fmt in ("csv", "tsv"):
+        write_delimited(df, path, sep="," if fmt == "csv" else "\t")
     else:
         df.write.mode("errorifexists").format(FORMATS[fmt]).save(path)
 
@@ -139,6 +140,6 @@ def read_format(spark: SparkSession, path: str, fmt: str, schema: StructType) ->
     """Read a copy written by ``write_format`` back under ``schema``."""
     if fmt == "json":
         return read_json_lines(spark, path, schema)
-    if fmt == "csv":
-        return read_delimited(spark, path, schema)
+    if fmt in ("csv", "tsv"):
+        return read_delimited(spark, path, schema, sep="," if fmt == "csv" else "\t", multi_line=True)
     return spark.read.format(FORMATS[fmt]).schema(schema).load(path)

@@ -60,3 +60,9 @@ def test_children_are_grouped_before_the_join(spark):
     plan = _plan(orders.order_lines_nested(spark, data_dir("sf0.01")))
     join_at = plan.index("SortMergeJoin") if "SortMergeJoin" in plan else plan.index("HashJoin")
     assert "partial_collect_list" in plan[join_at:]
+
+
+def test_each_payload_is_parsed_once(spark):
+    for job in [rides.ride_bounding_boxes, rides.ride_trip_summaries, rides.ride_status_counts]:
+        plan = _plan(job(spark, data_dir("sf0.01")))
+        assert plan.count("from_json(") == 1 and "json_object_keys" not in plan.lower()
