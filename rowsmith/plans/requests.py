@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.functions.parse import with_shared
 from rowsmith.functions.records import utc_hour
 from rowsmith.operators.aggregates import distinct_count_estimate
 from rowsmith.sources.tables import read_table
@@ -61,12 +62,15 @@ def request_line_fields(spark: SparkSession, root: str) -> DataFrame:
     """Method, path and protocol version from request lines of the expected shape."""
     r = _requests(spark, root)
     line = F.col("http_request")
-    matches = line.rlike(REQUEST_LINE_PATTERN)
-    return r.select(
+    # One regular-expression test per line; a matching line has exactly two blanks, so its three
+    # parts are the fields of a split on the blank.
+    parts = F.when(line.rlike(REQUEST_LINE_PATTERN), F.split(line, " ", 3))
+    staged = with_shared(r, ["message_id"], _parts=parts)
+    return staged.select(
         "message_id",
-        F.when(matches, F.regexp_extract(line, REQUEST_LINE_PATTERN, 1)).alias("method"),
-        F.when(matches, F.regexp_extract(line, REQUEST_LINE_PATTERN, 2)).alias("path"),
-        F.when(matches, F.regexp_extract(line, REQUEST_LINE_PATTERN, 3)).cast("double").alias("version"),
+        F.get(F.col("_parts"), 0).alias("method"),
+        F.get(F.col("_parts"), 1).alias("path"),
+        F.substring(F.get(F.col("_parts"), 2), 6, 1 << 20).cast("double").alias("version"),
     )
 
 

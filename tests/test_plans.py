@@ -66,3 +66,10 @@ def test_each_payload_is_parsed_once(spark):
     for job in [rides.ride_bounding_boxes, rides.ride_trip_summaries, rides.ride_status_counts]:
         plan = _plan(job(spark, data_dir("sf0.01")))
         assert plan.count("from_json(") == 1 and "json_object_keys" not in plan.lower()
+
+
+def test_each_line_is_split_once(spark):
+    for job in [customers.customer_lines_lenient_parse, customers.orders_per_customer_country,
+                requests.request_line_fields]:
+        plan = _plan(job(spark, data_dir("sf0.01")))
+        assert plan.count("split(") == 1 and plan.count("RLIKE") == 1
