@@ -30,12 +30,31 @@ def batch_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
-def has_commits(spark: SparkSession, checkpoint: str) -> bool:
-    """True when the streaming checkpoint has committed at least one batch."""
+def _listing(spark: SparkSession, folder: str) -> list | None:
+    """Entries of ``folder`` on its file system, or None when it does not exist."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+    path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path) and len(fs.listStatus(path)) > 0)
+    return list(fs.listStatus(path)) if fs.exists(path) else None
+
+
+def has_commits(spark: SparkSession, checkpoint: str) -> bool:
+    """True when the streaming checkpoint has committed at least one batch."""
+    return bool(_listing(spark, f"{checkpoint}/commits"))
+
+
+class StreamClosed(RuntimeError):
+    """Raised when a stream whose input was declared complete is started again."""
+
+
+def mark_closed(spark: SparkSession, out: str, watermark: str | None) -> None:
+    """Record that the stream writing to ``out`` has published its final results."""
+    spark.createDataFrame([(watermark or "",)], "value STRING").write.mode("errorifexists").text(f"{out}/_closed")
+
+
+def refuse_if_closed(spark: SparkSession, out: str) -> None:
+    if _listing(spark, f"{out}/_closed") is not None:
+        raise StreamClosed(f"the stream writing to {out} already published its final windows")
 
 
 class TargetNotEmpty(RuntimeError):

@@ -20,7 +20,8 @@ from rowsmith.streaming.common import (
 
 WINDOW = "2 minutes"
 MAX_DELAY = "2 hours"
-# Batch id of the rows written when a bounded input ends (the windows still open then).
+# Batch id of the rows written when a bounded input ends: the windows still open then. They are
+# provisional: the next run clears them, and the stream writes those windows once they close.
 FINAL_BATCH = -1
 
 USER_WINDOW_SCHEMA = "user_id STRING, request_cnt BIGINT, window_start TIMESTAMP"
@@ -62,6 +63,7 @@ def _windowed_to_table(spark: SparkSession, source_folder: str, aggregate, schem
     ensure_batch_table(spark, table, schema)
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     refuse_if_filled(spark, table, checkpoint)
+    overwrite_batch(spark.createDataFrame([], schema), table, FINAL_BATCH)
     stream = aggregate(kept_requests(stream_source(spark, source_folder, "requests", files_per_batch)))
     query = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
              .foreachBatch(_write_batches(table)).trigger(availableNow=True).start())

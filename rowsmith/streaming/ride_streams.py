@@ -10,7 +10,8 @@ from rowsmith.functions.payloads import POINT_FIELDS, decode_points
 from rowsmith.functions.records import utc_text
 from rowsmith.plans.common import output_path, run_database
 from rowsmith.streaming.common import (
-    batch_source, ensure_batch_table, not_yet_written, open_windows, overwrite_batch, run_to_end, since, stream_source,
+    batch_source, ensure_batch_table, mark_closed, not_yet_written, open_windows, overwrite_batch, refuse_if_closed,
+    run_to_end, since, stream_source,
 )
 
 WINDOW = "15 seconds"
@@ -110,10 +111,13 @@ def ride_status_totals_stream(spark: SparkSession, root: str, out: str | None =
     """Pickups and dropoffs per 15-second event-time window with passenger totals, published as
     JSON messages to a file sink (exactly once through its checkpoint and commit log).
 
-    Returns the published messages decoded into columns.
+    ``final=True`` declares the input complete: the windows still open are published too, and the
+    output is marked closed, so a later run on it is refused (published messages cannot be taken
+    back). Returns the published messages decoded into columns.
     """
     out = output_path(spark, "ride_status_totals", out)
     checkpoint = checkpoint or f"{out}/_checkpoint"
+    refuse_if_closed(spark, out)
     totals = status_totals(kept_points(stream_source(spark, root, "ride_messages", files_per_batch)))
     query = (as_message(totals).writeStream.format("text").outputMode("append")
              .option("path", f"{out}/messages").option("checkpointLocation", checkpoint)
@@ -124,6 +128,7 @@ def ride_status_totals_stream(spark: SparkSession, root: str, out: str | None =
         recent = since(batch_source(spark, root, "ride_messages"), "publish_time", watermark, MAX_DELAY)
         closing = open_windows(status_totals(kept_points(recent)), F.col("_end"), watermark)
         closing = not_yet_written(closing, published, ["ride_status", "window_start"])
-        as_message(closing).write.mode("append").text(f"{out}/closing")
+        as_message(closing).write.mode("errorifexists").text(f"{out}/closing")
+        mark_closed(spark, out, watermark)
         return published.unionByName(read_messages(spark, f"{out}/closing"))
     return published

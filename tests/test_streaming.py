@@ -12,7 +12,7 @@ import pytest
 
 from rowsmith.session import fresh_path
 from rowsmith.streaming import request_streams, ride_streams
-from rowsmith.streaming.common import TargetNotEmpty, batch_source
+from rowsmith.streaming.common import StreamClosed, TargetNotEmpty, batch_source
 
 T0 = dt.datetime(2024, 3, 4, 10, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -83,6 +83,19 @@ def test_user_window_counts_survive_batches_restart_and_redelivery(spark):
     assert sorted(got.collect(), key=repr) == sorted(batch.select(*got.columns).collect(), key=repr)
 
 
+def test_closed_early_windows_are_stored_once_when_the_stream_continues(spark):
+    folder = _local(fresh_path(spark, "requests-stream"))
+    table = f"{_table(spark)}.counts"
+    checkpoint = fresh_path(spark, "requests-checkpoint")
+    _write_files(folder, "requests", FILES[:3], REQUEST_SCHEMA)
+    request_streams.request_counts_per_window_stream(spark, folder, table, checkpoint, final=True, files_per_batch=1)
+    _write_files(folder, "requests", FILES, REQUEST_SCHEMA)
+    got = request_streams.request_counts_per_window_stream(spark, folder, table, checkpoint, final=True,
+                                                            files_per_batch=1)
+    keys = [(r["user_id"], r["window_start"]) for r in got.collect()]
+    assert len(keys) == len(set(keys)) == 6
+
+
 def test_error_windows_match_the_batch_result(spark):
     folder = _local(fresh_path(spark, "requests-stream"))
     _write_files(folder, "requests", FILES, REQUEST_SCHEMA)
@@ -153,8 +166,13 @@ def test_ride_decode_stream_quarantines_bad_payloads(spark):
 
 def test_ride_status_totals_drop_enroute_and_late_points(spark):
     folder = _local(fresh_path(spark, "rides-stream"))
+    out = fresh_path(spark, "rides-out")
+    _write_files(folder, "ride_messages", RIDE_FILES[:1], RIDE_SCHEMA)
+    ride_streams.ride_status_totals_stream(spark, folder, out, final=False, files_per_batch=1)
     _write_files(folder, "ride_messages", RIDE_FILES, RIDE_SCHEMA)
-    got = ride_streams.ride_status_totals_stream(spark, folder, fresh_path(spark, "rides-out"), files_per_batch=1)
+    got = ride_streams.ride_status_totals_stream(spark, folder, out, files_per_batch=1)
+    with pytest.raises(StreamClosed):
+        ride_streams.ride_status_totals_stream(spark, folder, out)
     rows = sorted((tuple(r) for r in got.collect()), key=repr)
     assert rows == [
         ("dropoff", 1, 3, "2024-03-04T10:00:00Z", "2024-03-04T10:00:15Z"),
