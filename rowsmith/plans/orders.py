@@ -17,6 +17,7 @@ from rowsmith.operators.joins import attach_parent, cogroup, lookup, merge_into_
 from rowsmith.operators.ordering import first_rows, sample_rows
 from rowsmith.plans.common import keep_observation, report, run_database
 from rowsmith.sources.catalog import append_rows, ensure_database, ensure_table
+from rowsmith.session import fresh_path
 from rowsmith.sources.tables import read_table
 
 # Fields of an order line as nested under its order.
@@ -164,7 +165,8 @@ def order_nested_table_load(spark: SparkSession, root: str, table: str | None =
     if table is None:
         table = f"{run_database(spark, 'orders')}.orders_nested"
     elif "." in table:
-        ensure_database(spark, table.rsplit(".", 1)[0])
+        database = table.rsplit(".", 1)[0]
+        ensure_database(spark, database, fresh_path(spark, f"warehouse-{database}"))
     ensure_table(spark, table, NESTED_ORDER_SCHEMA)
     keep_observation("order_nested_table_load", nested.orphan_count)
     batch = nested.rows.checkpoint(eager=True)

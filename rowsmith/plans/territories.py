@@ -16,6 +16,7 @@ from rowsmith.operators.routing import fan_out, tag_rows, write_routes
 from rowsmith.plans.common import keep_observation, output_path, report, run_database
 from rowsmith.sources import files
 from rowsmith.sources.catalog import append_rows, ensure_database, ensure_table
+from rowsmith.session import fresh_path
 from rowsmith.sources.tables import read_table
 
 # Fixed decoding of region ids to names, with the default for ids not listed.
@@ -199,7 +200,8 @@ def region_territories_nested_load(spark: SparkSession, root: str, table: str |
     if table is None:
         table = f"{run_database(spark, 'regions')}.region_territories"
     elif "." in table:
-        ensure_database(spark, table.rsplit(".", 1)[0])
+        database = table.rsplit(".", 1)[0]
+        ensure_database(spark, database, fresh_path(spark, f"warehouse-{database}"))
     ensure_table(spark, table, NESTED_REGION_SCHEMA)
     keep_observation("region_territories_nested_load", nested.orphan_count)
     append_rows(nested.rows, table)
