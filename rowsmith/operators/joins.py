@@ -115,8 +115,8 @@ def nest_children(
         failure = F.raise_error(F.concat(F.lit(f"orphan children for key {key}="), F.col(key).cast("string")))
         observed = observed.where(F.when(F.col("_parent").isNull(), failure).otherwise(F.lit(True)))
     rows = observed.select(key, *[c for c in parent_columns if c != key], children.alias(array_name))
-    orphans = child.join(parents.select(key), on=key, how="left_anti")
-    return Nested(rows, orphans, observation)
+    orphan_rows = child.join(parents.select(key), on=key, how="left_anti")
+    return Nested(rows, orphan_rows, observation)
 
 
 def merge_into_children(nested: DataFrame, array_name: str, parent_fields: list[str], child_fields: list[str],
