@@ -7,14 +7,14 @@ partitioned on ``orderid``, which is also the partitioning the following join ne
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.records import line_amount, pmod_even
 from rowsmith.functions.text import title_case
 from rowsmith.operators.audit import orphan_keys, primary_key_violations
 from rowsmith.operators.joins import attach_parent, cogroup, lookup, merge_into_children, nest_children, one_per_key
-from rowsmith.operators.ordering import first_rows, sample_rows
+from rowsmith.operators.ordering import first_rows, ranked, sample_rows
 from rowsmith.plans.common import keep_observation, report, run_database
 from rowsmith.sources.catalog import append_rows, ensure_database, ensure_table
 from rowsmith.session import fresh_path
@@ -182,15 +182,14 @@ def order_lines_chained_sql(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ship_country_orders_sorted(spark: SparkSession, root: str) -> DataFrame:
-    """Header rows per ship country, ranked by count descending then country.
+    """Header rows per ship country, ranked by count descending then country (null last).
 
-    The ranking window runs on the aggregated result, one row per country.
+    Ranking uses the distributed ``ranked`` operator, so nothing assumes how many countries exist.
     """
     h = read_table(spark, root, "order_headers")
     counts = h.groupBy("shipcountry").agg(F.count(F.lit(1)).alias("orders"))
     order = [F.col("orders").desc(), F.col("shipcountry").asc_nulls_last()]
-    ranked = counts.coalesce(1).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return ranked.select("rank", "shipcountry", "orders").orderBy("rank")
+    return ranked(counts, order).select("rank", "shipcountry", "orders").orderBy("rank")
 
 
 def first_orders(spark: SparkSession, root: str, n: int = 20) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions.parse import quarantine_parse
 from rowsmith.operators.joins import attach_parent, lookup, nest_children, unnest
+from rowsmith.operators.ordering import ranked
 from rowsmith.operators.routing import tag_rows
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
@@ -55,3 +57,14 @@ def test_unnested_nest_join_equals_inner_join(spark, children, parent_keys):
     flat = unnest(nested, "kids", ["k", "pname"])
     inner = child.join(parent, "k").select("k", "pname", "cname")
     assert flat.exceptAll(inner).count() == 0 and inner.exceptAll(flat).count() == 0
+
+
+@SETTINGS
+@given(values=st.lists(st.one_of(st.none(), st.integers(min_value=-5, max_value=5)), max_size=40),
+       parts=st.integers(min_value=1, max_value=6))
+def test_ranked_matches_a_global_row_number(spark, values, parts):
+    df = spark.createDataFrame(list(enumerate(values)), "id BIGINT, v BIGINT")
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    got = ranked(df.repartition(parts), order, partitions=parts)
+    want = df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    assert got.exceptAll(want.select("rank", "id", "v")).count() == 0 and got.count() == len(values)
