@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
 
 from rowsmith.plans import orders, territories, warehouse
 from rowsmith.session import fresh_path
+from rowsmith.sources import files
 from rowsmith.sources.catalog import TableNotEmpty
 from tests.compare import duckdb_rows
 from tests.conftest import data_dir
@@ -44,3 +46,20 @@ def test_guarded_writes_refuse_a_second_run(spark):
     warehouse.order_headers_table_copy(spark, root, "parquet", database)
     with pytest.raises(Exception, match="already exists|TABLE_OR_VIEW_ALREADY_EXISTS"):
         warehouse.order_headers_table_copy(spark, root, "parquet", database)
+
+
+def test_avro_join_rows_plus_rejects_are_the_territories(spark):
+    root = data_dir("odd")
+    out = fresh_path(spark, "avro-join-test")
+    written = territories.territory_region_avro_join(spark, root, out)
+    rejects = spark.read.schema("territoryid STRING, territoryname STRING, regionid BIGINT").json(f"{out}/rejects")
+    total = duckdb_rows(root, "SELECT COUNT(*) FROM territories")[0][0]
+    assert written.count() + rejects.count() == total
+    assert rejects.where("regionid IS NOT NULL").join(
+        spark.read.parquet(f"{root}/regions.parquet"), "regionid", "left_semi").count() == 0
+    assert files.read_avro(spark, f"{out}/rows").count() == written.count()
+    # The schema stored in the Avro files keeps the region fields required (not null unions).
+    folder = f"{out}/rows".replace("file:", "")
+    part = next(name for name in sorted(os.listdir(folder)) if name.endswith(".avro"))
+    header = open(os.path.join(folder, part), "rb").read(4096)
+    assert b'{"name":"regionid","type":"int"}' in header and b'{"name":"regionname","type":"string"}' in header
