@@ -84,6 +84,19 @@ def run_to_end(query: StreamingQuery) -> str | None:
     return watermark
 
 
+def launch(writer, every: str | None) -> tuple[StreamingQuery, str | None]:
+    """Start a configured stream writer.
+
+    With ``every`` (such as ``"1 minute"``) the query keeps running on a processing-time trigger
+    and is returned at once (find it later in ``spark.streams.active``). Without it, the query
+    processes all input available now, stops, and its last watermark is returned too.
+    """
+    if every:
+        return writer.trigger(processingTime=every).start(), None
+    query = writer.trigger(availableNow=True).start()
+    return query, run_to_end(query)
+
+
 def open_windows(windowed: DataFrame, window_end: Column, watermark: str | None) -> DataFrame:
     """Rows of a batch window aggregate whose window the streaming run has not closed."""
     if watermark is None:

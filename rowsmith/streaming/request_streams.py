@@ -15,7 +15,7 @@ from rowsmith.plans.common import output_path, run_database
 from rowsmith.session import ensure_checkpoint_dir
 from rowsmith.streaming.common import (
     BATCH_COLUMN, batch_source, ensure_batch_table, not_yet_written, open_windows, overwrite_batch, refuse_if_filled,
-    run_to_end, since, stream_source,
+    launch, run_to_end, since, stream_source,
 )
 
 WINDOW = "2 minutes"
@@ -58,17 +58,18 @@ def _write_batches(table: str):
 
 
 def _windowed_to_table(spark: SparkSession, source_folder: str, aggregate, schema: str, keys: list[str],
-                       table: str, checkpoint: str, final: bool, files_per_batch: int | None) -> DataFrame:
+                       table: str, checkpoint: str, final: bool, files_per_batch: int | None,
+                       every: str | None) -> DataFrame:
     ensure_checkpoint_dir(spark)
     ensure_batch_table(spark, table, schema)
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     refuse_if_filled(spark, table, checkpoint)
     overwrite_batch(spark.createDataFrame([], schema), table, FINAL_BATCH)
     stream = aggregate(kept_requests(stream_source(spark, source_folder, "requests", files_per_batch)))
-    query = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-             .foreachBatch(_write_batches(table)).trigger(availableNow=True).start())
-    watermark = run_to_end(query)
-    if final:
+    writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(_write_batches(table)))
+    _, watermark = launch(writer, every)
+    if final and not every:
         recent = since(batch_source(spark, source_folder, "requests"), "event_timestamp", watermark, WINDOW)
         closing = aggregate(kept_requests(recent))
         end = F.col("window_end") if "window_end" in closing.columns else (
@@ -81,32 +82,34 @@ def _windowed_to_table(spark: SparkSession, source_folder: str, aggregate, schem
 
 def request_counts_per_window_stream(spark: SparkSession, root: str, table: str | None = None,
                                      checkpoint: str | None = None, final: bool = True,
-                                     files_per_batch: int | None = None) -> DataFrame:
+                                     files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Stream requests into a table of non-null request counts per user and two-minute window.
 
     Refuses to start when the target holds rows and there is no checkpoint to resume from.
-    Returns the table.
+    With ``every``, the query keeps running on that trigger interval. Returns the table.
     """
     table = table or f"{run_database(spark, 'requests')}.request_counts"
     checkpoint = checkpoint or output_path(spark, "request_counts_checkpoint", None)
     return _windowed_to_table(spark, root, user_window_counts, USER_WINDOW_SCHEMA, ["user_id", "window_start"],
-                              table, checkpoint, final, files_per_batch)
+                              table, checkpoint, final, files_per_batch, every)
 
 
 def request_errors_per_window_stream(spark: SparkSession, root: str, table: str | None = None,
                                      checkpoint: str | None = None, final: bool = True,
-                                     files_per_batch: int | None = None) -> DataFrame:
-    """Stream requests into a table of request and server-error counts per two-minute window."""
+                                     files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
+    """Stream requests into a table of request and server-error counts per two-minute window.
+
+    With ``every``, the query keeps running on that trigger interval. Returns the table."""
     table = table or f"{run_database(spark, 'requests')}.request_errors"
     checkpoint = checkpoint or output_path(spark, "request_errors_checkpoint", None)
     return _windowed_to_table(spark, root, error_window_counts, ERROR_WINDOW_SCHEMA, ["window_start"],
-                              table, checkpoint, final, files_per_batch)
+                              table, checkpoint, final, files_per_batch, every)
 
 
 def request_dedup_stream(spark: SparkSession, root: str, table: str | None = None,
                          checkpoint: str | None = None, max_delay: str = MAX_DELAY,
-                         files_per_batch: int | None = None) -> DataFrame:
-    """Stream requests into a table holding each message once.
+                         files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
+    """Stream requests into a table holding each message once (continuously with ``every``).
 
     The watermark is on ``publish_time``: the log arrives in publish order, so a redelivered copy
     either meets its first copy's key in the state store or is older than the watermark; either
@@ -116,7 +119,12 @@ def request_dedup_stream(spark: SparkSession, root: str, table: str | None = Non
     checkpoint = checkpoint or output_path(spark, "request_dedup_checkpoint", None)
     stream = stream_source(spark, root, "requests", files_per_batch)
     once = stream.withWatermark("publish_time", max_delay).dropDuplicates(["message_id", "publish_time"])
-    query = (once.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).toTable(table))
-    run_to_end(query)
+    writer = once.writeStream.outputMode("append").option("checkpointLocation", checkpoint).format("parquet")
+    if not spark.catalog.tableExists(table):
+        once_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in once.schema.fields)
+        spark.sql(f"CREATE TABLE {table} ({once_schema}) USING parquet")
+    if every:
+        writer.trigger(processingTime=every).toTable(table)
+    else:
+        run_to_end(writer.trigger(availableNow=True).toTable(table))
     return spark.table(table)

@@ -179,3 +179,18 @@ def test_ride_status_totals_drop_enroute_and_late_points(spark):
         ("pickup", 1, 2, "2024-03-04T10:00:00Z", "2024-03-04T10:00:15Z"),
         ("pickup", 1, None, "2024-03-04T16:40:00Z", "2024-03-04T16:40:15Z"),
     ]
+
+
+def test_continuous_run_then_bounded_finish_equals_the_batch_result(spark):
+    folder = _local(fresh_path(spark, "requests-stream"))
+    table = f"{_table(spark)}.counts"
+    checkpoint = fresh_path(spark, "requests-checkpoint")
+    _write_files(folder, "requests", FILES, REQUEST_SCHEMA)
+    request_streams.request_counts_per_window_stream(spark, folder, table, checkpoint, files_per_batch=1,
+                                                      every="1 second")
+    for query in spark.streams.active:
+        query.processAllAvailable()
+        query.stop()
+    got = request_streams.request_counts_per_window_stream(spark, folder, table, checkpoint, final=True)
+    batch = request_streams.user_window_counts(request_streams.kept_requests(batch_source(spark, folder, "requests")))
+    assert sorted(got.collect(), key=repr) == sorted(batch.select(*got.columns).collect(), key=repr)
