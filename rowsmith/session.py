@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target shuffle partition size; adaptive execution merges small partitions up to it and
+    # splits skewed join partitions larger than a few times it.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Streaming state (de-duplication keys, open windows) lives in RocksDB on local disk with
     # checkpointed snapshots, instead of on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
