@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from rowsmith.session import fresh_path
 from rowsmith.sources.catalog import ensure_database
@@ -17,6 +17,15 @@ log = logging.getLogger("rowsmith")
 OBSERVATIONS: dict[str, Observation] = {}
 
 
+# Side outputs of the most recent run of each job (rejected or orphan rows), by job and name.
+SIDE_OUTPUTS: dict[str, DataFrame] = {}
+
+
+def keep_side_output(job: str, name: str, rows: DataFrame) -> DataFrame:
+    SIDE_OUTPUTS[f"{job}.{name}"] = rows
+    return rows
+
+
 def output_path(spark: SparkSession, job: str, out: str | None) -> str:
     """``out`` when given, else a fresh folder for this run under the shared folder."""
     return out or fresh_path(spark, job)

@@ -15,7 +15,7 @@ from rowsmith.functions.text import title_case
 from rowsmith.operators.audit import orphan_keys, primary_key_violations
 from rowsmith.operators.joins import attach_parent, cogroup, lookup, merge_into_children, nest_children, one_per_key
 from rowsmith.operators.ordering import first_rows, ranked, sample_rows
-from rowsmith.plans.common import keep_observation, report, run_database
+from rowsmith.plans.common import keep_observation, keep_side_output, report, run_database
 from rowsmith.sources.catalog import append_rows, ensure_database, ensure_table
 from rowsmith.session import fresh_path
 from rowsmith.sources.tables import read_table
@@ -139,6 +139,7 @@ def order_lines_nested(spark: SparkSession, root: str) -> DataFrame:
     """One row per order with the array of its lines; orphan lines are counted, not nested."""
     nested = nested_orders(spark, root, ["customerid", "orderdate", "shipcountry"], "order_lines_nested")
     keep_observation("order_lines_nested", nested.orphan_count)
+    keep_side_output("order_lines_nested", "orphans", nested.orphans)
     return nested.rows
 
 
@@ -147,6 +148,7 @@ def order_lines_flat_groups(spark: SparkSession, root: str) -> DataFrame:
     parent_fields = ["customerid", "orderdate", "shipcountry"]
     nested = nested_orders(spark, root, parent_fields, "order_lines_flat_groups")
     keep_observation("order_lines_flat_groups", nested.orphan_count)
+    keep_side_output("order_lines_flat_groups", "orphans", nested.orphans)
     return merge_into_children(nested.rows, "lines", parent_fields,
                                ["productid", "quantity", "discount", "unitprice"], "merged")
 
@@ -169,6 +171,7 @@ def order_nested_table_load(spark: SparkSession, root: str, table: str | None =
         ensure_database(spark, database, fresh_path(spark, f"warehouse-{database}"))
     ensure_table(spark, table, NESTED_ORDER_SCHEMA)
     keep_observation("order_nested_table_load", nested.orphan_count)
+    keep_side_output("order_nested_table_load", "orphans", nested.orphans)
     batch = nested.rows.checkpoint(eager=True)
     append_rows(batch, table)
     report("order_nested_table_load", orphan_lines=nested.orphan_count.get["orphans"])

@@ -13,7 +13,7 @@ from rowsmith.functions.records import csv_line, int_from_text, json_object, pmo
 from rowsmith.functions.text import first_letter_key
 from rowsmith.operators.joins import constant_lookup, lookup, nest_children
 from rowsmith.operators.routing import fan_out, tag_rows, write_routes
-from rowsmith.plans.common import keep_observation, output_path, report, run_database
+from rowsmith.plans.common import keep_observation, keep_side_output, output_path, report, run_database
 from rowsmith.sources import files
 from rowsmith.sources.catalog import append_rows, ensure_database, ensure_table
 from rowsmith.session import fresh_path
@@ -204,6 +204,7 @@ def region_territories_nested_load(spark: SparkSession, root: str, table: str |
         ensure_database(spark, database, fresh_path(spark, f"warehouse-{database}"))
     ensure_table(spark, table, NESTED_REGION_SCHEMA)
     keep_observation("region_territories_nested_load", nested.orphan_count)
+    keep_side_output("region_territories_nested_load", "orphans", nested.orphans)
     append_rows(nested.rows, table)
     report("region_territories_nested_load", orphan_territories=nested.orphan_count.get["orphans"])
     return nested.rows
@@ -235,6 +236,8 @@ def territory_region_avro_join(spark: SparkSession, root: str, out: str | None =
     files.write_avro(good, f"{base}/rows", TERRITORY_REGION_AVRO)
     rejects = joined.where(~F.col("_hit")).select("territoryid", "territoryname", "regionid")
     files.write_json_lines(rejects, f"{base}/rejects")
+    keep_side_output("territory_region_avro_join", "rejects",
+                     files.read_json_lines(spark, f"{base}/rejects", TERRITORY_XML_SCHEMA))
     return files.read_avro(spark, f"{base}/rows")
 
 

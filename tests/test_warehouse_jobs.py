@@ -7,7 +7,8 @@ import uuid
 
 import pytest
 
-from rowsmith.plans import orders, territories, warehouse
+from rowsmith.plans import customers, orders, territories, warehouse
+from rowsmith.plans.common import OBSERVATIONS, SIDE_OUTPUTS
 from rowsmith.session import fresh_path
 from rowsmith.sources import files
 from rowsmith.sources.catalog import TableNotEmpty
@@ -63,3 +64,14 @@ def test_avro_join_rows_plus_rejects_are_the_territories(spark):
     part = next(name for name in sorted(os.listdir(folder)) if name.endswith(".avro"))
     header = open(os.path.join(folder, part), "rb").read(4096)
     assert b'{"name":"regionid","type":"int"}' in header and b'{"name":"regionname","type":"string"}' in header
+
+
+def test_side_outputs_hold_rejected_and_orphan_rows(spark):
+    root = data_dir("odd")
+    good = customers.customer_lines_quarantine(spark, root).count()
+    errors = SIDE_OUTPUTS["customer_lines_quarantine.errors"]
+    assert good + errors.count() == duckdb_rows(root, "SELECT COUNT(*) FROM customer_lines")[0][0]
+    assert {r["reason"] for r in errors.collect()} <= {"field_count", "bad_id"}
+    orders.order_lines_nested(spark, root).count()
+    orphans = SIDE_OUTPUTS["order_lines_nested.orphans"].count()
+    assert OBSERVATIONS["order_lines_nested"].get["orphans"] == orphans > 0
