@@ -112,3 +112,21 @@ def test_preview_and_per_partition_visit(spark, capsys):
     seen = spark.sparkContext.accumulator(0)
     df.foreachPartition(lambda rows: seen.add(sum(1 for _ in rows)))
     assert seen.value == len(ROWS)
+
+
+def test_delimited_reader_on_a_hand_written_file(spark):
+    folder = _local(fresh_path(spark, "csv-hand"))
+    os.makedirs(folder)
+    with open(os.path.join(folder, "t.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write('id,name,n,price\n'
+                '00123,"say ""hi"", then go",1,1.50\n'
+                '0042,"line one\nline two",,\n'
+                '7, padded ,-3,0.00\n'
+                '8,,0,18.00\n')
+    rows = sorted(tuple(r) for r in files.read_delimited(spark, folder, SCHEMA, multi_line=True).collect())
+    assert [(a, b, c, None if d is None else str(d)) for a, b, c, d in rows] == [
+        ("00123", 'say "hi", then go', 1, "1.50"),
+        ("0042", "line one\nline two", None, None),
+        ("7", " padded ", -3, "0.00"),
+        ("8", None, 0, "18.00"),
+    ]
