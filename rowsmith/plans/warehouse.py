@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.plans.common import output_path, report, run_database
@@ -57,13 +56,17 @@ def products_table_overwrite(spark: SparkSession, root: str, table: str) -> Data
     return overwrite_table(read_table(spark, root, "products"), table)
 
 
+def _signature_columns(df: DataFrame) -> list:
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    return [F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row_hash), F.lit(0)).alias("h")]
+
+
 def content_signature(df: DataFrame) -> tuple[int, int]:
     """Row count and an order-independent checksum of all values (sum of row hashes).
 
     Equal multisets of rows give equal signatures; it costs one scan and no shuffle.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
-    got = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row_hash), F.lit(0)).alias("h")).first()
+    got = df.agg(*_signature_columns(df)).first()
     return int(got["n"]), int(got["h"])
 
 
@@ -76,30 +79,35 @@ def trade_tables_convert(spark: SparkSession, root: str, out: str | None = None,
     """Write every trade table in every format, read each copy back under the source schema and
     check it against the source. Returns (table_name, format_name, row_count) per copy.
 
-    Each source is read once and kept (memory, spilling to disk) while its copies are written;
-    the copies of one table are written and checked by concurrent Spark jobs.
+    Each source is read once: the first copy is written straight from it, and the source's
+    signature is taken in that same pass (an observation), so nothing is cached. The other copies
+    are written from the first one once it has read back equal to the source, concurrently.
     """
     base = output_path(spark, "trade_tables_convert", out)
+    wanted = formats or CONVERT_FORMATS
+    first = "parquet" if "parquet" in wanted else wanted[0]
     rows = []
     for name in tables or TRADE_TABLES:
-        source = read_table(spark, root, name).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            expected = content_signature(source)
-
-            def copy(fmt: str, name: str = name, source: DataFrame = source,
-                     expected: tuple[int, int] = expected) -> tuple[str, str, int]:
-                path = f"{base}/{name}/{fmt}"
-                files.write_format(source, path, fmt)
-                got = content_signature(files.read_format(spark, path, fmt, source.schema))
-                if got != expected:
-                    raise CopyMismatch(f"{name} as {fmt}: read back {got}, expected {expected}")
-                return name, fmt, got[0]
-
-            wanted = formats or CONVERT_FORMATS
-            with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
-                rows.extend(pool.map(copy, wanted))
-        finally:
-            source.unpersist()
+        source = read_table(spark, root, name)
+        seen = Observation(f"convert_{name}")
+        files.write_format(source.observe(seen, *_signature_columns(source)), f"{base}/{name}/{first}", first)
+        expected = (int(seen.get["n"]), int(seen.get["h"]))
+
+        def copy(fmt: str, name: str = name, schema=source.schema,
+                 expected: tuple[int, int] = expected) -> tuple[str, str, int]:
+            path = f"{base}/{name}/{fmt}"
+            if fmt != first:
+                files.write_format(files.read_format(spark, f"{base}/{name}/{first}", first, schema), path, fmt)
+            got = content_signature(files.read_format(spark, path, fmt, schema))
+            if got != expected:
+                raise CopyMismatch(f"{name} as {fmt}: read back {got}, expected {expected}")
+            return name, fmt, got[0]
+
+        rows.append(copy(first))
+        rest = [fmt for fmt in wanted if fmt != first]
+        if rest:
+            with ThreadPoolExecutor(max_workers=len(rest)) as pool:
+                rows.extend(pool.map(copy, rest))
     report("trade_tables_convert", copies=len(rows))
     return spark.createDataFrame(rows, "table_name STRING, format_name STRING, row_count BIGINT")
 

@@ -75,3 +75,13 @@ def test_side_outputs_hold_rejected_and_orphan_rows(spark):
     orders.order_lines_nested(spark, root).count()
     orphans = SIDE_OUTPUTS["order_lines_nested.orphans"].count()
     assert OBSERVATIONS["order_lines_nested"].get["orphans"] == orphans > 0
+
+
+def test_content_signature_tells_multisets_apart(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k BIGINT, v STRING")
+    same = spark.createDataFrame([(2, None), (1, "x"), (1, "x")], "k BIGINT, v STRING")
+    fewer = spark.createDataFrame([(1, "x"), (2, None)], "k BIGINT, v STRING")
+    changed = spark.createDataFrame([(1, "x"), (1, "y"), (2, None)], "k BIGINT, v STRING")
+    assert warehouse.content_signature(a) == warehouse.content_signature(same.repartition(3))
+    assert warehouse.content_signature(a) != warehouse.content_signature(fewer)
+    assert warehouse.content_signature(a) != warehouse.content_signature(changed)
