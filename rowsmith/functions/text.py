@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[\p{L}\p{N}_']+"
 # A letter word: a maximal run of Unicode letters only.
 LETTER_PATTERN = r"\p{L}+"
-# Line breaks: CR LF, a lone CR or a lone LF.
-LINE_BREAK_PATTERN = r"\r\n|\r|\n"
 
 
 def word_tokens(text: Column) -> Column:
@@ -24,12 +22,12 @@ def letter_tokens(text: Column) -> Column:
 
 
 def space_tokens(text: Column) -> Column:
-    """Cut ``text`` into lines, then each line at every single space; empty tokens are kept."""
-    lines = F.split(text, LINE_BREAK_PATTERN, -1)
-    return F.coalesce(
-        F.flatten(F.transform(lines, lambda line: F.split(line, " ", -1))),
-        F.array().cast("array<string>"),
-    )
+    """Cut ``text`` into lines, then each line at every single space; empty tokens are kept.
+
+    A line break separates tokens exactly as a space does, so this is one split at every line
+    break (CR LF counted once) or space, with no per-line arrays in between.
+    """
+    return F.coalesce(F.split(text, r"\r\n|[\r\n ]", -1), F.array().cast("array<string>"))
 
 
 def title_case(text: Column) -> Column:
