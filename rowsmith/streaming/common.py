@@ -25,6 +25,36 @@ def stream_source(spark: SparkSession, folder: str, name: str, files_per_batch:
     return reader.parquet(folder)
 
 
+class ConnectorMissing(RuntimeError):
+    """Raised when a streaming connector's classes are not on the class path."""
+
+
+def kafka_messages(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
+    """A stream of messages from a Kafka topic: ``value`` (bytes), ``timestamp`` (publish time) and
+    the broker metadata. Needs Spark's Kafka connector on the class path."""
+    jvm = spark.sparkContext._jvm
+    try:
+        jvm.java.lang.Class.forName("org.apache.spark.sql.kafka010.KafkaSourceProvider")
+    except Exception as exc:
+        raise ConnectorMissing("the Kafka connector (spark-sql-kafka) is not on the class path") from exc
+    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("subscribe", topic).option("startingOffsets", starting).load())
+
+
+def decode_json_messages(messages: DataFrame, schema: str, value: str = "value",
+                         publish_time: str | None = "timestamp") -> DataFrame:
+    """Typed rows from JSON message values (text or UTF-8 bytes) under a declared DDL schema.
+
+    Each value is parsed once (behind a one-row generator); values that do not parse as an object
+    of that schema give a row of nulls, and ``publish_time`` (the broker's timestamp) is kept as
+    ``publish_time`` when the schema does not carry it.
+    """
+    text = F.col(value).cast("string")
+    keep = [F.col(publish_time).alias("publish_time")] if publish_time and "publish_time" not in schema else []
+    parsed = messages.select(*keep, F.explode(F.array(F.from_json(text, schema))).alias("_m"))
+    return parsed.select(*[c for c in parsed.columns if c != "_m"], "_m.*")
+
+
 def batch_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The same files as ``stream_source``, read as a batch."""
     return spark.read.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet").parquet(folder)

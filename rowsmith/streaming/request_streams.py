@@ -59,17 +59,18 @@ def _write_batches(table: str):
 
 def _windowed_to_table(spark: SparkSession, source_folder: str, aggregate, schema: str, keys: list[str],
                        table: str, checkpoint: str, final: bool, files_per_batch: int | None,
-                       every: str | None) -> DataFrame:
+                       every: str | None, source: DataFrame | None) -> DataFrame:
     ensure_checkpoint_dir(spark)
     ensure_batch_table(spark, table, schema)
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     refuse_if_filled(spark, table, checkpoint)
     overwrite_batch(spark.createDataFrame([], schema), table, FINAL_BATCH)
-    stream = aggregate(kept_requests(stream_source(spark, source_folder, "requests", files_per_batch)))
+    messages = source if source is not None else stream_source(spark, source_folder, "requests", files_per_batch)
+    stream = aggregate(kept_requests(messages))
     writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(_write_batches(table)))
     _, watermark = launch(writer, every)
-    if final and not every:
+    if final and not every and source is None:
         recent = since(batch_source(spark, source_folder, "requests"), "event_timestamp", watermark, WINDOW)
         closing = aggregate(kept_requests(recent))
         end = F.col("window_end") if "window_end" in closing.columns else (
@@ -82,28 +83,33 @@ def _windowed_to_table(spark: SparkSession, source_folder: str, aggregate, schem
 
 def request_counts_per_window_stream(spark: SparkSession, root: str, table: str | None = None,
                                      checkpoint: str | None = None, final: bool = True,
-                                     files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
+                                     files_per_batch: int | None = None, every: str | None = None,
+                                     source: DataFrame | None = None) -> DataFrame:
     """Stream requests into a table of non-null request counts per user and two-minute window.
 
     Refuses to start when the target holds rows and there is no checkpoint to resume from.
-    With ``every``, the query keeps running on that trigger interval. Returns the table.
+    With ``every``, the query keeps running on that trigger interval. ``source`` replaces the
+    file replay with another stream of request rows (such as ``decode_json_messages`` over
+    ``kafka_messages``); the end-of-input flush then does not apply. Returns the table.
     """
     table = table or f"{run_database(spark, 'requests')}.request_counts"
     checkpoint = checkpoint or output_path(spark, "request_counts_checkpoint", None)
     return _windowed_to_table(spark, root, user_window_counts, USER_WINDOW_SCHEMA, ["user_id", "window_start"],
-                              table, checkpoint, final, files_per_batch, every)
+                              table, checkpoint, final, files_per_batch, every, source)
 
 
 def request_errors_per_window_stream(spark: SparkSession, root: str, table: str | None = None,
                                      checkpoint: str | None = None, final: bool = True,
-                                     files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
+                                     files_per_batch: int | None = None, every: str | None = None,
+                                     source: DataFrame | None = None) -> DataFrame:
     """Stream requests into a table of request and server-error counts per two-minute window.
 
-    With ``every``, the query keeps running on that trigger interval. Returns the table."""
+    With ``every``, the query keeps running on that trigger interval; ``source`` replaces the file
+    replay as in ``request_counts_per_window_stream``. Returns the table."""
     table = table or f"{run_database(spark, 'requests')}.request_errors"
     checkpoint = checkpoint or output_path(spark, "request_errors_checkpoint", None)
     return _windowed_to_table(spark, root, error_window_counts, ERROR_WINDOW_SCHEMA, ["window_start"],
-                              table, checkpoint, final, files_per_batch, every)
+                              table, checkpoint, final, files_per_batch, every, source)
 
 
 def request_dedup_stream(spark: SparkSession, root: str, table: str | None = None,

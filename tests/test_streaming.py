@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
@@ -12,7 +13,10 @@ import pytest
 
 from rowsmith.session import fresh_path
 from rowsmith.streaming import request_streams, ride_streams
-from rowsmith.streaming.common import StreamClosed, TargetNotEmpty, batch_source
+from rowsmith.sources.tables import SCHEMAS
+from rowsmith.streaming.common import (
+    ConnectorMissing, StreamClosed, TargetNotEmpty, batch_source, decode_json_messages, kafka_messages,
+)
 
 T0 = dt.datetime(2024, 3, 4, 10, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -194,3 +198,23 @@ def test_continuous_run_then_bounded_finish_equals_the_batch_result(spark):
     got = request_streams.request_counts_per_window_stream(spark, folder, table, checkpoint, final=True)
     batch = request_streams.user_window_counts(request_streams.kept_requests(batch_source(spark, folder, "requests")))
     assert sorted(got.collect(), key=repr) == sorted(batch.select(*got.columns).collect(), key=repr)
+
+
+def test_json_messages_feed_the_window_job_and_kafka_needs_its_connector(spark):
+    folder = _local(fresh_path(spark, "request-messages"))
+    os.makedirs(folder)
+    for i, rows in enumerate(FILES):
+        with open(os.path.join(folder, f"part-{i}.json"), "w", encoding="utf-8") as f:
+            for m, pub, evt, req, resp, user in rows:
+                f.write(json.dumps({"message_id": m, "publish_time": pub.isoformat(), "event_timestamp": evt.isoformat(),
+                                    "http_request": req, "http_response": resp, "user_id": user}) + "\n")
+        os.utime(os.path.join(folder, f"part-{i}.json"), (1_700_000_000 + i, 1_700_000_000 + i))
+    messages = spark.readStream.option("maxFilesPerTrigger", 1).text(folder)
+    source = decode_json_messages(messages, SCHEMAS["requests"], publish_time=None)
+    got = request_streams.request_counts_per_window_stream(spark, folder, f"{_table(spark)}.counts",
+                                                            fresh_path(spark, "messages-checkpoint"), source=source)
+    rows = sorted((r["user_id"], r["window_start"].isoformat(), r["request_cnt"]) for r in got.collect())
+    assert rows == [("u1", "2024-03-04T10:00:00", 2), ("u1", "2024-03-04T10:58:00", 1),
+                    ("u2", "2024-03-04T10:00:00", 0), ("u2", "2024-03-04T10:02:00", 1)]
+    with pytest.raises(ConnectorMissing):
+        kafka_messages(spark, "localhost:9092", "requests")
