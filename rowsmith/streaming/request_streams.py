@@ -114,8 +114,10 @@ def request_errors_per_window_stream(spark: SparkSession, root: str, table: str
 
 def request_dedup_stream(spark: SparkSession, root: str, table: str | None = None,
                          checkpoint: str | None = None, max_delay: str = MAX_DELAY,
-                         files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
-    """Stream requests into a table holding each message once (continuously with ``every``).
+                         files_per_batch: int | None = None, every: str | None = None,
+                         source: DataFrame | None = None) -> DataFrame:
+    """Stream requests into a table holding each message once (continuously with ``every``;
+    ``source`` replaces the file replay with another stream of request rows).
 
     The watermark is on ``publish_time``: the log arrives in publish order, so a redelivered copy
     either meets its first copy's key in the state store or is older than the watermark; either
@@ -123,7 +125,7 @@ def request_dedup_stream(spark: SparkSession, root: str, table: str | None = Non
     """
     table = table or f"{run_database(spark, 'requests')}.requests_once"
     checkpoint = checkpoint or output_path(spark, "request_dedup_checkpoint", None)
-    stream = stream_source(spark, root, "requests", files_per_batch)
+    stream = source if source is not None else stream_source(spark, root, "requests", files_per_batch)
     once = stream.withWatermark("publish_time", max_delay).dropDuplicates(["message_id", "publish_time"])
     writer = once.writeStream.outputMode("append").option("checkpointLocation", checkpoint).format("parquet")
     if not spark.catalog.tableExists(table):

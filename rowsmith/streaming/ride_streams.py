@@ -49,17 +49,19 @@ def _write_batch(points: str, quarantine: str):
 
 def ride_messages_decode_stream(spark: SparkSession, root: str, database: str | None = None,
                                 checkpoint: str | None = None, max_delay: str = MAX_DELAY,
-                                files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
+                                files_per_batch: int | None = None, every: str | None = None,
+                                source: DataFrame | None = None) -> DataFrame:
     """Decode each distinct message into a typed point, written to the ``ride_points`` table;
     payloads that are not JSON objects go, with their message id, to ``ride_quarantine``.
-    With ``every``, the query keeps running on that trigger interval. Returns the decoded points
-    written so far."""
+    With ``every``, the query keeps running on that trigger interval; ``source`` replaces the file
+    replay with another stream of (message_id, publish_time, payload) rows. Returns the decoded
+    points written so far."""
     database = database or run_database(spark, "rides")
     points, quarantine = f"{database}.ride_points", f"{database}.ride_quarantine"
     ensure_batch_table(spark, points, POINT_TABLE_SCHEMA)
     ensure_batch_table(spark, quarantine, QUARANTINE_SCHEMA)
     checkpoint = checkpoint or output_path(spark, "ride_messages_decode_checkpoint", None)
-    stream = stream_source(spark, root, "ride_messages", files_per_batch)
+    stream = source if source is not None else stream_source(spark, root, "ride_messages", files_per_batch)
     once = stream.withWatermark("publish_time", max_delay).dropDuplicates(["message_id", "publish_time"])
     decoded = decode_points(once, keep=["message_id", "payload"])
     launch(decoded.writeStream.foreachBatch(_write_batch(points, quarantine))
@@ -107,24 +109,27 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def ride_status_totals_stream(spark: SparkSession, root: str, out: str | None = None,
                               checkpoint: str | None = None, final: bool = True,
-                              files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
+                              files_per_batch: int | None = None, every: str | None = None,
+                              source: DataFrame | None = None) -> DataFrame:
     """Pickups and dropoffs per 15-second event-time window with passenger totals, published as
     JSON messages to a file sink (exactly once through its checkpoint and commit log).
 
     ``final=True`` declares the input complete: the windows still open are published too, and the
     output is marked closed, so a later run on it is refused (published messages cannot be taken
-    back). With ``every``, the query keeps running on that trigger interval. Returns the published
-    messages decoded into columns.
+    back). With ``every``, the query keeps running on that trigger interval; ``source`` replaces the
+    file replay (the end-of-input flush then does not apply). Returns the published messages
+    decoded into columns.
     """
     out = output_path(spark, "ride_status_totals", out)
     checkpoint = checkpoint or f"{out}/_checkpoint"
     refuse_if_closed(spark, out)
-    totals = status_totals(kept_points(stream_source(spark, root, "ride_messages", files_per_batch)))
+    messages = source if source is not None else stream_source(spark, root, "ride_messages", files_per_batch)
+    totals = status_totals(kept_points(messages))
     writer = (as_message(totals).writeStream.format("text").outputMode("append")
               .option("path", f"{out}/messages").option("checkpointLocation", checkpoint))
     _, watermark = launch(writer, every)
     published = read_messages(spark, f"{out}/messages")
-    if final and not every:
+    if final and not every and source is None:
         recent = since(batch_source(spark, root, "ride_messages"), "publish_time", watermark, MAX_DELAY)
         closing = open_windows(status_totals(kept_points(recent)), F.col("_end"), watermark)
         closing = not_yet_written(closing, published, ["ride_status", "window_start"])

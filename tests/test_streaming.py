@@ -218,3 +218,11 @@ def test_json_messages_feed_the_window_job_and_kafka_needs_its_connector(spark):
                     ("u2", "2024-03-04T10:00:00", 0), ("u2", "2024-03-04T10:02:00", 1)]
     with pytest.raises(ConnectorMissing):
         kafka_messages(spark, "localhost:9092", "requests")
+
+
+def test_dedup_stream_takes_another_source(spark):
+    folder = _local(fresh_path(spark, "requests-stream"))
+    _write_files(folder, "requests", FILES, REQUEST_SCHEMA)
+    source = spark.readStream.schema(SCHEMAS["requests"]).option("maxFilesPerTrigger", 2).parquet(folder)
+    got = request_streams.request_dedup_stream(spark, "unused", f"{_table(spark)}.once", source=source)
+    assert sorted(r["message_id"] for r in got.collect()) == [1, 2, 3, 4, 5, 6, 7, 8]
