@@ -3,8 +3,10 @@
 Windows are emitted in append mode once the watermark passes their end, so each window is
 written exactly once. When a replay of a bounded input ends, the last windows are still open
 (no later event moves the watermark past them); ``final=True`` asks a job to close them by
-computing just those windows in batch from the same input and appending the ones not yet
-written. A job that will see more input later runs with ``final=False``.
+computing just those windows in batch from the same input and adding the ones not yet written.
+Tables keep such windows in a provisional partition that the next run clears, so a job that sees
+more input later still stores every window once; message outputs, which cannot be withdrawn, are
+marked closed instead.
 """
 
 from __future__ import annotations
