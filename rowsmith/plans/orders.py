@@ -196,16 +196,18 @@ def ship_country_orders_sorted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_orders(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    """The first ``n`` header rows by order date, then order id."""
+    """The first ``n`` header rows by order date, then order id (the other columns break any
+    remaining tie, so the result is the same on every run)."""
     h = read_table(spark, root, "order_headers").select("orderid", "orderdate", "customerid", "freight")
-    return first_rows(h, [F.col("orderdate"), F.col("orderid")], n)
+    order = [F.col("orderdate"), F.col("orderid"), F.col("customerid").asc_nulls_last(), F.col("freight").asc_nulls_last()]
+    return first_rows(h, order, n)
 
 
 def top_freight_orders(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` header rows with the largest freight (null freight ignored)."""
     h = read_table(spark, root, "order_headers").where(F.col("freight").isNotNull())
-    return first_rows(h.select("orderid", "customerid", "freight"),
-                      [F.col("freight").desc(), F.col("orderid")], k)
+    order = [F.col("freight").desc(), F.col("orderid"), F.col("customerid").asc_nulls_last()]
+    return first_rows(h.select("orderid", "customerid", "freight"), order, k)
 
 
 def order_sample(spark: SparkSession, root: str, n: int = 1000, seed: int = 42) -> DataFrame:
