@@ -199,7 +199,8 @@ def first_orders(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The first ``n`` header rows by order date, then order id (the other columns break any
     remaining tie, so the result is the same on every run)."""
     h = read_table(spark, root, "order_headers").select("orderid", "orderdate", "customerid", "freight")
-    order = [F.col("orderdate"), F.col("orderid"), F.col("customerid").asc_nulls_last(), F.col("freight").asc_nulls_last()]
+    order = [F.col("orderdate"), F.col("orderid"),
+             F.col("customerid").asc_nulls_last(), F.col("freight").asc_nulls_last()]
     return first_rows(h, order, n)
 
 
