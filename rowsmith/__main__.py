@@ -11,7 +11,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from rowsmith.plans import customers, documents, orders, products, requests, rides, territories, user_functions, warehouse
+from rowsmith.plans import (
+    customers, documents, orders, products, requests, rides, territories, user_functions, warehouse,
+)
 from rowsmith.session import build_session
 from rowsmith.streaming import request_streams, ride_streams
 
