@@ -11,6 +11,8 @@ marked closed instead.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -116,6 +118,20 @@ def run_to_end(query: StreamingQuery) -> str | None:
     return watermark
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start stateful queries inside this block with ``partitions`` state partitions (default: the
+    cluster's core count). A query fixes the count at its first start and keeps it for the life of
+    its checkpoint; the session's own setting is restored afterwards."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def launch(writer, every: str | None) -> tuple[StreamingQuery, str | None]:
     """Start a configured stream writer.
 

@@ -15,7 +15,7 @@ from rowsmith.plans.common import output_path, run_database
 from rowsmith.session import ensure_checkpoint_dir
 from rowsmith.streaming.common import (
     BATCH_COLUMN, batch_source, ensure_batch_table, not_yet_written, open_windows, overwrite_batch, refuse_if_filled,
-    launch, run_to_end, since, stream_source,
+    launch, run_to_end, since, state_partitions, stream_source,
 )
 
 WINDOW = "2 minutes"
@@ -59,7 +59,7 @@ def _write_batches(table: str):
 
 def _windowed_to_table(spark: SparkSession, source_folder: str, aggregate, schema: str, keys: list[str],
                        table: str, checkpoint: str, final: bool, files_per_batch: int | None,
-                       every: str | None, source: DataFrame | None) -> DataFrame:
+                       every: str | None, source: DataFrame | None, partitions: int | None) -> DataFrame:
     ensure_checkpoint_dir(spark)
     ensure_batch_table(spark, table, schema)
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
@@ -69,7 +69,8 @@ def _windowed_to_table(spark: SparkSession, source_folder: str, aggregate, schem
     stream = aggregate(kept_requests(messages))
     writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(_write_batches(table)))
-    _, watermark = launch(writer, every)
+    with state_partitions(spark, partitions):
+        _, watermark = launch(writer, every)
     if final and not every and source is None:
         recent = since(batch_source(spark, source_folder, "requests"), "event_timestamp", watermark, WINDOW)
         closing = aggregate(kept_requests(recent))
@@ -84,24 +85,26 @@ def _windowed_to_table(spark: SparkSession, source_folder: str, aggregate, schem
 def request_counts_per_window_stream(spark: SparkSession, root: str, table: str | None = None,
                                      checkpoint: str | None = None, final: bool = True,
                                      files_per_batch: int | None = None, every: str | None = None,
-                                     source: DataFrame | None = None) -> DataFrame:
+                                     source: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Stream requests into a table of non-null request counts per user and two-minute window.
 
     Refuses to start when the target holds rows and there is no checkpoint to resume from.
     With ``every``, the query keeps running on that trigger interval. ``source`` replaces the
     file replay with another stream of request rows (such as ``decode_json_messages`` over
-    ``kafka_messages``); the end-of-input flush then does not apply. Returns the table.
+    ``kafka_messages``); the end-of-input flush then does not apply. ``partitions`` sets the number
+    of state partitions at the first start (default: the cluster's core count). Returns the table.
     """
     table = table or f"{run_database(spark, 'requests')}.request_counts"
     checkpoint = checkpoint or output_path(spark, "request_counts_checkpoint", None)
     return _windowed_to_table(spark, root, user_window_counts, USER_WINDOW_SCHEMA, ["user_id", "window_start"],
-                              table, checkpoint, final, files_per_batch, every, source)
+                              table, checkpoint, final, files_per_batch, every, source,
+                              partitions)
 
 
 def request_errors_per_window_stream(spark: SparkSession, root: str, table: str | None = None,
                                      checkpoint: str | None = None, final: bool = True,
                                      files_per_batch: int | None = None, every: str | None = None,
-                                     source: DataFrame | None = None) -> DataFrame:
+                                     source: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Stream requests into a table of request and server-error counts per two-minute window.
 
     With ``every``, the query keeps running on that trigger interval; ``source`` replaces the file
@@ -109,13 +112,14 @@ def request_errors_per_window_stream(spark: SparkSession, root: str, table: str
     table = table or f"{run_database(spark, 'requests')}.request_errors"
     checkpoint = checkpoint or output_path(spark, "request_errors_checkpoint", None)
     return _windowed_to_table(spark, root, error_window_counts, ERROR_WINDOW_SCHEMA, ["window_start"],
-                              table, checkpoint, final, files_per_batch, every, source)
+                              table, checkpoint, final, files_per_batch, every, source,
+                              partitions)
 
 
 def request_dedup_stream(spark: SparkSession, root: str, table: str | None = None,
                          checkpoint: str | None = None, max_delay: str = MAX_DELAY,
                          files_per_batch: int | None = None, every: str | None = None,
-                         source: DataFrame | None = None) -> DataFrame:
+                         source: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Stream requests into a table holding each message once (continuously with ``every``;
     ``source`` replaces the file replay with another stream of request rows).
 
@@ -131,8 +135,9 @@ def request_dedup_stream(spark: SparkSession, root: str, table: str | None = Non
     if not spark.catalog.tableExists(table):
         once_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in once.schema.fields)
         spark.sql(f"CREATE TABLE {table} ({once_schema}) USING parquet")
-    if every:
-        writer.trigger(processingTime=every).toTable(table)
-    else:
-        run_to_end(writer.trigger(availableNow=True).toTable(table))
+    with state_partitions(spark, partitions):
+        if every:
+            writer.trigger(processingTime=every).toTable(table)
+        else:
+            run_to_end(writer.trigger(availableNow=True).toTable(table))
     return spark.table(table)

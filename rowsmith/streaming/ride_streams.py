@@ -11,7 +11,7 @@ from rowsmith.functions.records import utc_text
 from rowsmith.plans.common import output_path, run_database
 from rowsmith.streaming.common import (
     batch_source, ensure_batch_table, launch, mark_closed, not_yet_written, open_windows, overwrite_batch,
-    refuse_if_closed, since, stream_source,
+    refuse_if_closed, since, state_partitions, stream_source,
 )
 
 WINDOW = "15 seconds"
@@ -50,7 +50,7 @@ def _write_batch(points: str, quarantine: str):
 def ride_messages_decode_stream(spark: SparkSession, root: str, database: str | None = None,
                                 checkpoint: str | None = None, max_delay: str = MAX_DELAY,
                                 files_per_batch: int | None = None, every: str | None = None,
-                                source: DataFrame | None = None) -> DataFrame:
+                                source: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Decode each distinct message into a typed point, written to the ``ride_points`` table;
     payloads that are not JSON objects go, with their message id, to ``ride_quarantine``.
     With ``every``, the query keeps running on that trigger interval; ``source`` replaces the file
@@ -64,8 +64,9 @@ def ride_messages_decode_stream(spark: SparkSession, root: str, database: str |
     stream = source if source is not None else stream_source(spark, root, "ride_messages", files_per_batch)
     once = stream.withWatermark("publish_time", max_delay).dropDuplicates(["message_id", "publish_time"])
     decoded = decode_points(once, keep=["message_id", "payload"])
-    launch(decoded.writeStream.foreachBatch(_write_batch(points, quarantine))
-           .option("checkpointLocation", checkpoint), every)
+    with state_partitions(spark, partitions):
+        launch(decoded.writeStream.foreachBatch(_write_batch(points, quarantine))
+               .option("checkpointLocation", checkpoint), every)
     return spark.table(points).select(*POINT_COLUMNS)
 
 
@@ -110,7 +111,7 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
 def ride_status_totals_stream(spark: SparkSession, root: str, out: str | None = None,
                               checkpoint: str | None = None, final: bool = True,
                               files_per_batch: int | None = None, every: str | None = None,
-                              source: DataFrame | None = None) -> DataFrame:
+                              source: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Pickups and dropoffs per 15-second event-time window with passenger totals, published as
     JSON messages to a file sink (exactly once through its checkpoint and commit log).
 
@@ -127,7 +128,8 @@ def ride_status_totals_stream(spark: SparkSession, root: str, out: str | None =
     totals = status_totals(kept_points(messages))
     writer = (as_message(totals).writeStream.format("text").outputMode("append")
               .option("path", f"{out}/messages").option("checkpointLocation", checkpoint))
-    _, watermark = launch(writer, every)
+    with state_partitions(spark, partitions):
+        _, watermark = launch(writer, every)
     published = read_messages(spark, f"{out}/messages")
     if final and not every and source is None:
         recent = since(batch_source(spark, root, "ride_messages"), "publish_time", watermark, MAX_DELAY)
