@@ -15,11 +15,12 @@ def ranked(df: DataFrame, order: list[Column], rank_col: str = "rank", partition
     partitioned and sorted inside each partition, written to the shared checkpoint folder (so the
     partitioning is fixed for the two passes below), and each row's rank is its partition's
     offset plus its position inside the partition. Only one count per partition reaches the
-    driver. ``order`` must be a total order (end it with a unique column).
+    driver. ``order`` must be a total order (end it with a unique column). Without ``partitions``,
+    adaptive execution sizes the range partitions (merging neighbours keeps the order).
     """
     ensure_checkpoint_dir(df.sparkSession)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    laid_out = spread.sortWithinPartitions(*order).checkpoint(eager=True)
     numbered = laid_out.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )
