@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions.parse import quarantine_parse
+from rowsmith.functions.text import space_tokens
 from rowsmith.operators.joins import attach_parent, lookup, nest_children, unnest
 from rowsmith.operators.ordering import ranked
 from rowsmith.operators.routing import tag_rows
@@ -68,3 +69,18 @@ def test_ranked_matches_a_global_row_number(spark, values, parts):
     got = ranked(df.repartition(parts), order, partitions=parts)
     want = df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     assert got.exceptAll(want.select("rank", "id", "v")).count() == 0 and got.count() == len(values)
+
+
+def _lines_then_spaces(text: str) -> list[str]:
+    out: list[str] = []
+    for line in text.replace("\r\n", "\n").replace("\r", "\n").split("\n"):
+        out.extend(line.split(" "))
+    return out
+
+
+@SETTINGS
+@given(texts=st.lists(st.text(alphabet="ab \r\n\té", max_size=12), min_size=1, max_size=10))
+def test_space_tokens_equal_a_split_of_lines_then_spaces(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "text STRING")
+    got = [r["t"] for r in df.select(space_tokens(F.col("text")).alias("t")).collect()]
+    assert got == [_lines_then_spaces(t) for t in texts]
