@@ -3,13 +3,14 @@ joins and lookups keep the row count, and unnesting a nest join equals the inner
 
 from __future__ import annotations
 
+import regex
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions.parse import quarantine_parse
-from rowsmith.functions.text import space_tokens
+from rowsmith.functions.text import letter_tokens, space_tokens, word_tokens
 from rowsmith.operators.joins import attach_parent, lookup, nest_children, unnest
 from rowsmith.operators.ordering import ranked
 from rowsmith.operators.routing import tag_rows
@@ -84,3 +85,12 @@ def test_space_tokens_equal_a_split_of_lines_then_spaces(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "text STRING")
     got = [r["t"] for r in df.select(space_tokens(F.col("text")).alias("t")).collect()]
     assert got == [_lines_then_spaces(t) for t in texts]
+
+
+@SETTINGS
+@given(texts=st.lists(st.text(alphabet="aZé1٣_' -́\nx", max_size=14), min_size=1, max_size=10))
+def test_word_and_letter_tokens_equal_unicode_regular_expressions(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "text STRING")
+    rows = df.select(word_tokens(F.col("text")).alias("w"), letter_tokens(F.col("text")).alias("l")).collect()
+    assert [r["w"] for r in rows] == [regex.findall(r"[\p{L}\p{N}_']+", t) for t in texts]
+    assert [r["l"] for r in rows] == [regex.findall(r"\p{L}+", t) for t in texts]
