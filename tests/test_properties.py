@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions.parse import quarantine_parse
-from rowsmith.functions.text import letter_tokens, space_tokens, word_tokens
+from rowsmith.functions.text import letter_tokens, space_tokens, title_case, word_tokens
 from rowsmith.operators.joins import attach_parent, lookup, nest_children, unnest
 from rowsmith.operators.ordering import ranked
 from rowsmith.operators.routing import tag_rows
@@ -94,3 +94,11 @@ def test_word_and_letter_tokens_equal_unicode_regular_expressions(spark, texts):
     rows = df.select(word_tokens(F.col("text")).alias("w"), letter_tokens(F.col("text")).alias("l")).collect()
     assert [r["w"] for r in rows] == [regex.findall(r"[\p{L}\p{N}_']+", t) for t in texts]
     assert [r["l"] for r in rows] == [regex.findall(r"\p{L}+", t) for t in texts]
+
+
+@SETTINGS
+@given(texts=st.lists(st.text(alphabet="aBéÖ' /3-x", max_size=14), min_size=1, max_size=10))
+def test_title_case_equals_python_title_on_latin_text(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "text STRING")
+    got = [r["t"] for r in df.select(title_case(F.col("text")).alias("t")).collect()]
+    assert got == [t.title() for t in texts]
