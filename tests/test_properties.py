@@ -3,6 +3,8 @@ joins and lookups keep the row count, and unnesting a nest join equals the inner
 
 from __future__ import annotations
 
+import csv
+
 import regex
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -10,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions.parse import quarantine_parse
+from rowsmith.functions.records import csv_line
 from rowsmith.functions.text import letter_tokens, space_tokens, title_case, word_tokens
 from rowsmith.operators.joins import attach_parent, lookup, nest_children, unnest
 from rowsmith.operators.ordering import ranked
@@ -102,3 +105,14 @@ def test_title_case_equals_python_title_on_latin_text(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "text STRING")
     got = [r["t"] for r in df.select(title_case(F.col("text")).alias("t")).collect()]
     assert got == [t.title() for t in texts]
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.text(alphabet='a,"\r\n é', min_size=1, max_size=8)),
+                               st.one_of(st.none(), st.integers(min_value=-9, max_value=99))), min_size=1, max_size=8))
+def test_csv_lines_parse_back_to_their_values(spark, rows):
+    df = spark.createDataFrame(rows, "s STRING, n BIGINT")
+    lines = [r["line"] for r in df.select(csv_line(F.col("s"), F.col("n")).alias("line")).collect()]
+    for (s, n), line in zip(rows, lines):
+        back = next(csv.reader([line]))
+        assert back == [s or "", "" if n is None else str(n)]
