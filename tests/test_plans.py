@@ -73,3 +73,9 @@ def test_each_line_is_split_once(spark):
                 requests.request_line_fields]:
         plan = _plan(job(spark, data_dir("sf0.01")))
         assert plan.count("split(") == 1 and plan.count("RLIKE") == 1
+
+
+@pytest.mark.parametrize("job", LAZY_JOBS, ids=[j.__name__ for j in LAZY_JOBS])
+def test_no_job_plans_a_cross_join(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.01")))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
