@@ -62,7 +62,7 @@ class PieceCodec:
     """
 
     def __init__(self, pieces: list[str], scores: list[float], first_normal: int, byte_ids: dict[int, int],
-                 begin: int, end: int, remember: int = 400_000) -> None:
+                 begin: int, end: int, remember: int = 150_000) -> None:
         self.pieces, self.scores, self.first_normal = pieces, scores, first_normal
         self.byte_ids, self.begin, self.end, self.remember = byte_ids, begin, end, remember
         self._ready = False
