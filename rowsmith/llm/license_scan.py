@@ -66,6 +66,7 @@ RULES = [
 ]
 
 SENTENCE_END = re.compile(r"[.!?:;]+(?=\s|$)|\n\s*\n|(?<=[.!?:;])\n")
+LINE_END = re.compile(r"\n")
 NOT_WORDS = re.compile(r"[^0-9a-z.]+|\.(?!\d)")
 VERSION = re.compile(r"\b\d+(?:\.\d+)*\b")
 
@@ -87,10 +88,11 @@ def licences(text: str) -> list[str]:
     """Licences of a text in order of appearance, each with its version if it states one."""
     found, start = [], 0
     for end in [*(m.end() for m in SENTENCE_END.finditer(text)), len(text)]:
-        # A line of its own may follow prose that has no final stop.
-        for line in {text[start:end], text[start:end].rpartition("\n")[2]} if end > start else ():
-            if len(line) <= LONGEST and OPENING.match(line):
-                plain, version = normalise(line)
+        # A sentence may also start at a line's start, after prose that has no final stop.
+        near = max(start, end - LONGEST)
+        for begin in [near, *(m.end() for m in LINE_END.finditer(text, near, end))]:
+            if OPENING.match(text, begin, end):
+                plain, version = normalise(text[begin:end])
                 if plain in KNOWN:
                     found.append((KNOWN[plain], version))
                     break

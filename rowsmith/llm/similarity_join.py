@@ -187,9 +187,9 @@ def similar_classes(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     rows = _sets(docs.select("doc_id", "text"), words, runs)
     rows = stored(rows.select("doc_id", F.xxhash64("text").alias("text_key"), F.monotonically_increasing_id().alias("row"), "_set.*"), "sets")
     firsts = rows.where("set_key is not null").groupBy("set_key").agg(F.min("row").alias("row"), F.min("doc_id").alias("low_id"))
-    sets = rows.select("row", "grams", "sketch", "paths").join(firsts, "row")
-    buckets = stored(_buckets(sets.select("set_key", "paths"), runs, largest), "buckets")
-    members = sets.select("set_key", "grams", "sketch").join(buckets, "set_key")
+    buckets = _buckets(rows.select("row", "paths").join(firsts, "row").select("set_key", "paths"), runs, largest)
+    placed = stored(buckets.join(firsts.select("set_key", "row"), "set_key"), "placed")
+    members = rows.select("row", "grams", "sketch").join(placed, "row")  # only sets with company are moved on
     links = _compare_buckets(members.repartition("bucket").sortWithinPartitions("bucket", "set_key"), similarity)
     links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
     counts = links.select(F.explode(F.array("a", "b")).alias("set_key")).groupBy("set_key").agg(F.count("*").alias("n_links"))
@@ -209,10 +209,11 @@ def drop_similar(docs: DataFrame, **options) -> DataFrame:
     rows = similar_classes(docs, **options)
     group = F.coalesce("class_key", F.xxhash64("doc_id", "text_key"))
     kept = rows.groupBy(group.alias("group")).agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
-    kept = kept.select(F.col("first.doc_id").alias("_kept_id"), F.col("first.text_key").alias("_kept_text"))
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(kept["_kept_id"]) & (keyed["_text_key"] == kept["_kept_text"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    # Keys without nulls, so that the join and the removal of repeated rows share one shuffle.
+    id_key = lambda column: F.coalesce(F.col(column).cast("string"), F.lit(""))
+    kept = kept.select(id_key("first.doc_id").alias("_id_key"), F.col("first.text_key").alias("_text_key"))
+    keyed = docs.withColumns({"_id_key": id_key("doc_id"), "_text_key": F.xxhash64("text")})
+    return keyed.join(kept, ["_id_key", "_text_key"], "left_semi").dropDuplicates(["_id_key", "_text_key"]).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
