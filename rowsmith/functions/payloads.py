@@ -1,6 +1,6 @@
 """Decoding JSON message payloads of taxi points into typed columns.
 
-Every field is first read as text, then cast: a numeric string therefore reads as its number,
+Every number is first read as text, then cast: a numeric string therefore reads as its number,
 and a value of the wrong type becomes null instead of voiding the whole record. A payload is
 decodable only when it parses as a JSON object.
 """
@@ -23,14 +23,14 @@ POINT_FIELDS: list[tuple[str, str]] = [
     ("passenger_count", "bigint"),
 ]
 
-# Column of the parsed record that receives the raw text of a payload that does not parse.
-CORRUPT = "_corrupt_record"
-_TEXT_SCHEMA = ", ".join(f"`{name}` STRING" for name, _ in POINT_FIELDS) + f", `{CORRUPT}` STRING"
+# Text fields are read as variants, which know whether the payload holds a string.
+_PARSED_SCHEMA = "array<struct<" + ", ".join(
+    f"`{name}`: {'VARIANT' if kind == 'string' else 'STRING'}" for name, kind in POINT_FIELDS) + ">>"
 
 
-def is_json_object(payload: Column) -> Column:
-    """True when the text parses as one JSON object."""
-    return F.json_object_keys(payload).isNotNull()
+def _text(value: Column) -> Column:
+    """The text of a JSON string; null for any other JSON value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def decode_points(messages: DataFrame, payload_col: str = "payload", keep: list[str] | None = None) -> DataFrame:
@@ -40,16 +40,18 @@ def decode_points(messages: DataFrame, payload_col: str = "payload", keep: list[
     ``keep`` lists input columns carried along (default: all but the payload).
 
     Each payload is parsed exactly once: the parsed record comes out of a one-element generator,
-    so the optimizer cannot copy the parse into every field access or pushed-down filter. A
-    payload that is not a JSON object (cut-off text, an array, a bare value) lands in the
-    parser's corrupt-record column; an empty payload parses to no record at all.
+    so the optimizer cannot copy the parse into every field access or pushed-down filter. It is
+    parsed as the only element of an array, which fails for cut-off text and for anything before or
+    after the object; an array or a bare value in its place gives no record.
     """
     keep = [c for c in messages.columns if c != payload_col] if keep is None else keep
-    parsed = F.from_json(F.col(payload_col), _TEXT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
-    staged = messages.select(*keep, F.explode(F.array(parsed)).alias("_p"))
-    decoded = F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT}").isNull()
+    listed = F.concat(F.lit("["), F.col(payload_col), F.lit("]"))
+    parsed = F.from_json(listed, _PARSED_SCHEMA, {"allowSingleQuotes": "false"})
+    staged = messages.select(*keep, F.explode(F.array(parsed)).alias("_all"))
+    staged = staged.select(*keep, F.when(F.size("_all") == 1, F.get("_all", F.lit(0))).alias("_p"))
+    decoded = F.col("_p").isNotNull()
     typed = [
-        (F.col(f"_p.{name}") if kind == "string" else F.col(f"_p.{name}").try_cast(kind)).alias(name)
+        (_text(F.col(f"_p.{name}")) if kind == "string" else F.col(f"_p.{name}").try_cast(kind)).alias(name)
         for name, kind in POINT_FIELDS
     ]
     out = staged.select(*keep, decoded.alias("decoded"), *typed)

@@ -37,8 +37,9 @@ def pmod_even(value: Column) -> Column:
 
 def utc_text(ts: Column) -> Column:
     """Render an instant as ISO 8601 UTC text such as ``2024-03-04T06:12:45Z``, whatever the session zone."""
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    # Counted from the epoch without passing through local time, which skips or repeats an hour twice a year.
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(ts))
+    return F.concat(F.replace(wall.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def utc_hour(ts: Column) -> Column:

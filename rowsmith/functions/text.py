@@ -41,7 +41,7 @@ def title_case(text: Column) -> Column:
         runs,
         lambda run: F.when(
             run.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substring(run, 2, 1 << 30))),
+            F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substr(run, F.lit(2)))),
         ).otherwise(run),
     )
     return F.when(text.isNotNull(), F.array_join(cased, ""))

@@ -70,7 +70,7 @@ def request_line_fields(spark: SparkSession, root: str) -> DataFrame:
         "message_id",
         F.get(F.col("_parts"), 0).alias("method"),
         F.get(F.col("_parts"), 1).alias("path"),
-        F.substring(F.get(F.col("_parts"), 2), 6, 1 << 20).cast("double").alias("version"),
+        F.substr(F.get(F.col("_parts"), 2), F.lit(6)).cast("double").alias("version"),
     )
 
 

@@ -57,7 +57,9 @@ def products_table_overwrite(spark: SparkSession, root: str, table: str) -> Data
 
 
 def _signature_columns(df: DataFrame) -> list:
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    # A hash passes over nulls, so each column's null flag is hashed too: a value that moved from one
+    # nullable column to another changes the signature.
+    row_hash = F.xxhash64(*[x for c in df.columns for x in (F.col(c), F.col(c).isNull())]).cast("decimal(38,0)")
     return [F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row_hash), F.lit(0)).alias("h")]
 
 
