@@ -5,8 +5,7 @@ cannot state.
   a client), use it for every batch of that partition, and release it even when a batch fails.
 * ``combine``: a user-defined mergeable aggregate (create / add / merge / finish) run in two
   phases like Spark's own aggregates: each task folds its rows into one accumulator per key, and
-  only those partial accumulators are shuffled (hash-partitioned on the keys) and merged, every
-  key of a partition in one Arrow stream. A hot key therefore sends at most one row per task to
+  only those partial accumulators are shuffled (hash-partitioned and sorted on the keys) and merged. A hot key therefore sends at most one row per task to
   the merge, never all of its input rows.
 """
 
@@ -16,9 +15,12 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 import rowsmith
 
@@ -81,37 +83,70 @@ def _names(ddl: str) -> list[str]:
     return names
 
 
+MOST_PARTIALS = 100_000  # accumulators a task holds before it passes them on
+
+
+def _by_key(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Rows of an Arrow batch by key. Keys stay exact values: pandas would turn integers beside nulls
+    into doubles. Without keys all rows are one group."""
+    frame = batch.to_pandas()
+    if not keys:
+        yield (), frame
+        return
+    labels = np.empty(len(frame), dtype=object)
+    labels[:] = list(zip(*(batch.column(k).to_pylist() for k in keys)))
+    codes, found = pd.factorize(labels)
+    for code, rows in frame.groupby(codes, sort=False):
+        yield found[code], rows
+
+
 def combine(df: DataFrame, keys: list[str], fn: CombineFn) -> DataFrame:
-    """One output row per key: ``finish`` of the merged accumulators of that key's rows."""
-    key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name in keys)
+    """One output row per key: ``finish`` of the merged accumulators of that key's rows.
+
+    Null keys form one group. With no keys there is one row for all of ``df``, also if it is empty.
+    """
+    fields = [f for f in df.schema.fields if f.name in keys]
+    keys = [f.name for f in fields]
+    key_ddl = [f"`{f.name}` {f.dataType.simpleString()}" for f in fields]
     acc_names = _names(fn.accumulator)
-    out_names = _names(fn.output)
+    partial_ddl, output_ddl = ", ".join([*key_ddl, fn.accumulator]), ", ".join([*key_ddl, fn.output])
+    arrow = {ddl: to_arrow_schema(df.sparkSession.createDataFrame([], ddl).schema) for ddl in (partial_ddl, output_ddl)}
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(schema)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type, from_pandas=True) for c, f in zip(columns, schema)], schema=schema)
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict[tuple, tuple] = {}
         for batch in batches:
-            for key, rows in batch.groupby(keys, dropna=False, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
+            for key, rows in _by_key(batch, keys):
                 accs[key] = fn.add(accs.get(key, fn.create()), rows)
-        records = [dict(zip(keys, k)) | dict(zip(acc_names, acc)) for k, acc in accs.items()]
-        yield pd.DataFrame.from_records(records, columns=keys + acc_names)
-
-    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Every partial of a key is in this partition (hash-partitioned on the keys); partials
-        # are merged as they stream in, so memory holds one accumulator per key.
-        merged: dict[tuple, tuple] = {}
+            if len(accs) >= MOST_PARTIALS:  # they merge again after the shuffle
+                yield packed([key + tuple(acc) for key, acc in accs.items()], arrow[partial_ddl])
+                accs = {}
+        yield packed([key + tuple(acc) for key, acc in accs.items()], arrow[partial_ddl])
+
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Partials come sorted by key, so only the accumulator of the current key is held.
+        current, acc = (None if keys else ()), fn.create()
         for batch in batches:
-            for key, rows in batch.groupby(keys, dropna=False, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                parts = list(rows[acc_names].itertuples(index=False, name=None))
-                if key in merged:
-                    parts.append(merged[key])
-                merged[key] = fn.merge(parts)
-        records = [list(k) + list(fn.finish(acc)) for k, acc in merged.items()]
-        yield pd.DataFrame(records, columns=keys + out_names)
-
-    partials = df.mapInPandas(partial, f"{key_ddl}, {fn.accumulator}")
-    return partials.repartition(*keys).mapInPandas(final, f"{key_ddl}, {fn.output}")
+            done = []
+            accs = list(zip(*(batch.column(n).to_pylist() for n in acc_names)))
+            labels = list(zip(*(batch.column(k).to_pylist() for k in keys))) if keys else [()] * len(accs)
+            for key, part in zip(labels, accs):
+                if key == current:
+                    acc = fn.merge([acc, part])
+                else:
+                    if current is not None:
+                        done.append(current + tuple(fn.finish(acc)))
+                    current, acc = key, part
+            yield packed(done, arrow[output_ddl])
+        if current is not None:
+            yield packed([current + tuple(fn.finish(acc))], arrow[output_ddl])
+
+    partials = df.mapInArrow(partial, partial_ddl)
+    dealt = partials.repartition(*keys).sortWithinPartitions(*keys) if keys else partials.repartition(1)
+    return dealt.mapInArrow(final, output_ddl)
 
 
 def python_title(texts: pd.Series) -> pd.Series:

@@ -11,22 +11,24 @@ marked closed instead.
 
 from __future__ import annotations
 
+import json
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowsmith.session import ensure_checkpoint_dir
 from rowsmith.sources.tables import SCHEMAS
 
 
 def stream_source(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of table ``name``'s Parquet files (``name*.parquet``) in ``folder``, under the
-    table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A stream of table ``name`` in ``folder`` under its declared schema: Parquet files named
+    ``name*.parquet``, or folders of that name that hold part files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 class ConnectorMissing(RuntimeError):
@@ -61,7 +63,7 @@ def decode_json_messages(messages: DataFrame, schema: str, value: str = "value",
 
 def batch_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The same files as ``stream_source``, read as a batch."""
-    return spark.read.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _listing(spark: SparkSession, folder: str) -> list | None:
@@ -81,9 +83,9 @@ class StreamClosed(RuntimeError):
     """Raised when a stream whose input was declared complete is started again."""
 
 
-def mark_closed(spark: SparkSession, out: str, watermark: str | None) -> None:
-    """Record that the stream writing to ``out`` has published its final results."""
-    spark.createDataFrame([(watermark or "",)], "value STRING").write.mode("errorifexists").text(f"{out}/_closed")
+def mark_closed(spark: SparkSession, out: str, closing: str) -> None:
+    """Record that the stream writing to ``out`` has published its final results in folder ``closing``."""
+    spark.createDataFrame([(closing,)], "value STRING").write.mode("errorifexists").text(f"{out}/_closed")
 
 
 def refuse_if_closed(spark: SparkSession, out: str) -> None:
@@ -101,13 +103,24 @@ def refuse_if_filled(spark: SparkSession, table: str, checkpoint: str) -> None:
         raise TargetNotEmpty(f"table {table} already holds rows and the stream has no checkpoint")
 
 
+class OutOfOrder(RuntimeError):
+    """Raised when messages arrived so far out of publish order that windows had closed without them."""
+
+
 def run_to_end(query: StreamingQuery) -> str | None:
-    """Wait for an available-now query to finish; return the last event-time watermark it reached."""
+    """Wait for an available-now query to finish; return the last event-time watermark it reached.
+
+    In publish order no kept row is older than the watermark, so a row dropped for its age means that
+    the input was out of order: that is an error, not a silent loss.
+    """
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     watermark = None
     for progress in query.recentProgress:
+        dropped = sum(op["numRowsDroppedByWatermark"] for op in json.loads(progress.json)["stateOperators"])
+        if dropped:
+            raise OutOfOrder(f"{dropped} rows came after their windows had closed; feed the input in publish order")
         try:
             event_time = progress["eventTime"]
         except (KeyError, TypeError):
@@ -185,3 +198,18 @@ def overwrite_batch(rows: DataFrame, table: str, batch_id: int) -> None:
         f"INSERT OVERWRITE TABLE {table} PARTITION ({BATCH_COLUMN} = {int(batch_id)}) SELECT * FROM {{rows}}",
         rows=rows,
     )
+
+
+def first_copies(batch: DataFrame, written: DataFrame, batch_id: int) -> DataFrame:
+    """Messages of a micro-batch that are not in ``written`` yet, each once.
+
+    Copies of a message share ``message_id`` and ``publish_time``, so only written rows with publish
+    times of this batch are read, whatever order messages arrive in. Rows that an earlier attempt at
+    the same batch wrote don't count.
+    """
+    key = ["message_id", "publish_time"]
+    low, high = batch.agg(F.min("publish_time"), F.max("publish_time")).first()
+    near = F.col("publish_time").between(F.lit(low), F.lit(high)) | F.col("publish_time").isNull()
+    seen = written.where(near & (F.col(BATCH_COLUMN) != batch_id)).select(*key)
+    ensure_checkpoint_dir(batch.sparkSession)  # a table can't be overwritten while it is read
+    return not_yet_written(batch.dropDuplicates(key), seen.checkpoint(), key)

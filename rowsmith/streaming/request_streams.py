@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from rowsmith.plans.common import output_path, run_database
 from rowsmith.session import ensure_checkpoint_dir
 from rowsmith.streaming.common import (
-    BATCH_COLUMN, batch_source, ensure_batch_table, not_yet_written, open_windows, overwrite_batch, refuse_if_filled,
-    launch, run_to_end, since, state_partitions, stream_source,
+    BATCH_COLUMN, batch_source, ensure_batch_table, first_copies, launch, not_yet_written, open_windows,
+    overwrite_batch, refuse_if_filled, since, state_partitions, stream_source,
 )
 
 WINDOW = "2 minutes"
@@ -123,21 +123,17 @@ def request_dedup_stream(spark: SparkSession, root: str, table: str | None = Non
     """Stream requests into a table holding each message once (continuously with ``every``;
     ``source`` replaces the file replay with another stream of request rows).
 
-    The watermark is on ``publish_time``: the log arrives in publish order, so a redelivered copy
-    either meets its first copy's key in the state store or is older than the watermark; either
-    way it is dropped, and state is kept only for ``max_delay`` of publish time.
+    Each micro-batch drops repeats within itself and messages that the table already holds, so a copy
+    is found however late it comes and no first copy is lost. ``max_delay`` and ``partitions`` are
+    accepted for compatibility; no state is kept between batches besides the table.
     """
     table = table or f"{run_database(spark, 'requests')}.requests_once"
     checkpoint = checkpoint or output_path(spark, "request_dedup_checkpoint", None)
     stream = source if source is not None else stream_source(spark, root, "requests", files_per_batch)
-    once = stream.withWatermark("publish_time", max_delay).dropDuplicates(["message_id", "publish_time"])
-    writer = once.writeStream.outputMode("append").option("checkpointLocation", checkpoint).format("parquet")
-    if not spark.catalog.tableExists(table):
-        once_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in once.schema.fields)
-        spark.sql(f"CREATE TABLE {table} ({once_schema}) USING parquet")
-    with state_partitions(spark, partitions):
-        if every:
-            writer.trigger(processingTime=every).toTable(table)
-        else:
-            run_to_end(writer.trigger(availableNow=True).toTable(table))
-    return spark.table(table)
+    ensure_batch_table(spark, table, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema.fields))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overwrite_batch(first_copies(batch, spark.table(table), batch_id).select(*stream.columns), table, batch_id)
+
+    launch(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), every)
+    return spark.table(table).select(*stream.columns)

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from rowsmith.functions.payloads import POINT_FIELDS, decode_points
 from rowsmith.functions.records import utc_text
 from rowsmith.plans.common import output_path, run_database
 from rowsmith.streaming.common import (
-    batch_source, ensure_batch_table, launch, mark_closed, not_yet_written, open_windows, overwrite_batch,
-    refuse_if_closed, since, state_partitions, stream_source,
+    BATCH_COLUMN, batch_source, ensure_batch_table, first_copies, launch, mark_closed, not_yet_written, open_windows,
+    overwrite_batch, refuse_if_closed, since, state_partitions, stream_source,
 )
 
 WINDOW = "15 seconds"
@@ -32,18 +34,21 @@ STATUS_TOTAL_SCHEMA = (
 POINT_TABLE_SCHEMA = "message_id BIGINT, " + ", ".join(
     f"{name} {'TIMESTAMP' if name == 'event_time' else dict(POINT_FIELDS)[name].upper()}"
     for name in POINT_COLUMNS[1:]
-)
-QUARANTINE_SCHEMA = "message_id BIGINT, payload STRING"
+) + ", publish_time TIMESTAMP"
+QUARANTINE_SCHEMA = "message_id BIGINT, payload STRING, publish_time TIMESTAMP"
 
 
 def _write_batch(points: str, quarantine: str):
+    """Decode the messages of a batch that neither table holds yet, and write each to its table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        written = [batch.sparkSession.table(t).select("message_id", "publish_time", BATCH_COLUMN) for t in (points, quarantine)]
+        new = decode_points(first_copies(batch, written[0].union(written[1]), batch_id), keep=["message_id", "payload", "publish_time"])
+        new = new.persist()
         try:
-            overwrite_batch(batch.where("decoded").select(*POINT_COLUMNS), points, batch_id)
-            overwrite_batch(batch.where(~F.col("decoded")).select("message_id", "payload"), quarantine, batch_id)
+            overwrite_batch(new.where("decoded").select(*POINT_COLUMNS, "publish_time"), points, batch_id)
+            overwrite_batch(new.where(~F.col("decoded")).select("message_id", "payload", "publish_time"), quarantine, batch_id)
         finally:
-            batch.unpersist()
+            new.unpersist()
     return write
 
 
@@ -62,11 +67,8 @@ def ride_messages_decode_stream(spark: SparkSession, root: str, database: str |
     ensure_batch_table(spark, quarantine, QUARANTINE_SCHEMA)
     checkpoint = checkpoint or output_path(spark, "ride_messages_decode_checkpoint", None)
     stream = source if source is not None else stream_source(spark, root, "ride_messages", files_per_batch)
-    once = stream.withWatermark("publish_time", max_delay).dropDuplicates(["message_id", "publish_time"])
-    decoded = decode_points(once, keep=["message_id", "payload"])
-    with state_partitions(spark, partitions):
-        launch(decoded.writeStream.foreachBatch(_write_batch(points, quarantine))
-               .option("checkpointLocation", checkpoint), every)
+    launch(stream.writeStream.foreachBatch(_write_batch(points, quarantine))
+           .option("checkpointLocation", checkpoint), every)
     return spark.table(points).select(*POINT_COLUMNS)
 
 
@@ -135,7 +137,9 @@ def ride_status_totals_stream(spark: SparkSession, root: str, out: str | None =
         recent = since(batch_source(spark, root, "ride_messages"), "publish_time", watermark, MAX_DELAY)
         closing = open_windows(status_totals(kept_points(recent)), F.col("_end"), watermark)
         closing = not_yet_written(closing, published, ["ride_status", "window_start"])
-        as_message(closing).write.mode("errorifexists").text(f"{out}/closing")
-        mark_closed(spark, out, watermark)
-        return published.unionByName(read_messages(spark, f"{out}/closing"))
+        # A run that stops before the mark leaves a folder that no later run reads.
+        folder = f"closing-{uuid.uuid4().hex[:12]}"
+        as_message(closing).write.mode("errorifexists").text(f"{out}/{folder}")
+        mark_closed(spark, out, folder)
+        return published.unionByName(read_messages(spark, f"{out}/{folder}"))
     return published
