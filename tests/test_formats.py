@@ -67,11 +67,11 @@ def test_xml_reader_keeps_text_and_ignores_attributes(spark):
     folder = _local(fresh_path(spark, "xml-test"))
     os.makedirs(folder)
     with open(os.path.join(folder, "t.xml"), "w", encoding="utf-8") as f:
-        f.write('<rows>\n<row kind="a"><territoryid>01581</territoryid><territoryname>Westboro </territoryname>'
-                '<regionid>1</regionid></row>\n<row>\n  <territoryid>02116</territoryid>\n'
+        f.write('<rows>\n<row kind="a"><territoryid>00417</territoryid><territoryname>Fernhill </territoryname>'
+                '<regionid>1</regionid></row>\n<row>\n  <territoryid>00930</territoryid>\n'
                 '  <territoryname>Ørestad</territoryname>\n</row>\n</rows>\n')
     rows = files.read_xml(spark, folder, "row", "territoryid STRING, territoryname STRING, regionid BIGINT").collect()
-    assert sorted(tuple(r) for r in rows) == [("01581", "Westboro ", 1), ("02116", "Ørestad", None)]
+    assert sorted(tuple(r) for r in rows) == [("00417", "Fernhill ", 1), ("00930", "Ørestad", None)]
 
 
 def test_text_files_by_glob_with_file_names(spark):

@@ -13,31 +13,29 @@ from rowsmith.sources.tables import read_table
 from tests.conftest import data_dir
 
 
-def _parents(spark):
-    return spark.createDataFrame([(1, "Vowel"), (2, "Consonant"), (4, "Unknown")], "parent_id BIGINT, parent_name STRING")
+def _depots(spark):
+    """Depot 72 holds no crate."""
+    return spark.createDataFrame([(70, "Lund"), (71, "Oslo"), (72, "Turku")], "depot BIGINT, town STRING")
 
 
-def _children(spark):
-    rows = [("Alpha", 1), ("Beta", 2), ("Gamma", 2), ("Delta", 2), ("Epsilon", 1), ("Pi", 3)]
-    return spark.createDataFrame(rows, "child_name STRING, parent_id BIGINT")
+def _crates(spark):
+    """Crate 503 is listed twice; crates 504 and 505 lie in depots that do not exist."""
+    rows = [(501, 70), (502, 70), (503, 71), (503, 71), (504, 99), (505, 98)]
+    return spark.createDataFrame(rows, "crate BIGINT, depot BIGINT")
 
 
 def test_nest_children_keeps_childless_parents_and_counts_orphans(spark):
-    nested = nest_children(_parents(spark), _children(spark), "parent_id", ["parent_name"], ["child_name"],
-                           array_name="children", label="fixture")
-    rows = {r["parent_id"]: sorted(c["child_name"] for c in r["children"]) for r in nested.rows.collect()}
-    assert rows == {1: ["Alpha", "Epsilon"], 2: ["Beta", "Delta", "Gamma"], 4: []}
-    assert nested.orphan_count.get["orphans"] == 1
-    assert [r["child_name"] for r in nested.orphans.collect()] == ["Pi"]
+    nested = nest_children(_depots(spark), _crates(spark), "depot", ["town"], ["crate"], array_name="crates", label="fixture")
+    rows = {r["depot"]: sorted(c["crate"] for c in r["crates"]) for r in nested.rows.collect()}
+    assert rows == {70: [501, 502], 71: [503, 503], 72: []}
+    assert nested.orphan_count.get["orphans"] == 2
+    assert sorted(r["crate"] for r in nested.orphans.collect()) == [504, 505]
 
 
 def test_nest_children_uses_one_parent_row_for_repeated_parents(spark):
-    parents = _parents(spark).unionByName(
-        spark.createDataFrame([(1, "Vowel again")], "parent_id BIGINT, parent_name STRING"))
-    nested = nest_children(parents, _children(spark), "parent_id", ["parent_name"], ["child_name"], "children")
-    rows = nested.rows.collect()
-    assert len(rows) == 3
-    assert sum(len(r["children"]) for r in rows) == 5
+    depots = _depots(spark).unionByName(spark.createDataFrame([(70, "Malmö")], "depot BIGINT, town STRING"))
+    rows = nest_children(depots, _crates(spark), "depot", ["town"], ["crate"], "crates").rows.collect()
+    assert sorted((r["depot"], len(r["crates"])) for r in rows) == [(70, 2), (71, 2), (72, 0)]
 
 
 def test_merged_children_take_child_fields_on_clashes(spark):
@@ -49,13 +47,11 @@ def test_merged_children_take_child_fields_on_clashes(spark):
 
 
 def test_attach_parent_keeps_every_child_once(spark):
-    parents = _parents(spark).unionByName(
-        spark.createDataFrame([(2, "Consonant copy")], "parent_id BIGINT, parent_name STRING"))
-    rows = attach_parent(_children(spark), parents, "parent_id", ["parent_name"]).collect()
-    assert len(rows) == 6
-    by_child = {r["child_name"]: r["parent_name"] for r in rows}
-    assert by_child["Pi"] is None
-    assert by_child["Beta"] == by_child["Gamma"] == by_child["Delta"]
+    depots = _depots(spark).unionByName(spark.createDataFrame([(71, "Bergen")], "depot BIGINT, town STRING"))
+    rows = attach_parent(_crates(spark), depots, "depot", ["town"]).collect()
+    assert sorted(r["crate"] for r in rows) == [501, 502, 503, 503, 504, 505]
+    assert {r["town"] for r in rows if r["crate"] in (504, 505)} == {None}
+    assert len({r["town"] for r in rows if r["crate"] == 503}) == 1
 
 
 def test_one_per_key_takes_all_columns_from_one_row(spark):
@@ -65,32 +61,28 @@ def test_one_per_key_takes_all_columns_from_one_row(spark):
 
 
 def test_cogroup_gives_empty_arrays_for_absent_sides(spark):
-    result = cogroup({
-        "parents": (_parents(spark), ["parent_name"]),
-        "children": (_children(spark), ["child_name"]),
-    }, "parent_id")
-    rows = {r["parent_id"]: (len(r["parents"]), len(r["children"])) for r in result.collect()}
-    assert rows == {1: (1, 2), 2: (1, 3), 3: (0, 1), 4: (1, 0)}
+    result = cogroup({"depots": (_depots(spark), ["town"]), "crates": (_crates(spark), ["crate"])}, "depot")
+    rows = {r["depot"]: (len(r["depots"]), len(r["crates"])) for r in result.collect()}
+    assert rows == {70: (1, 2), 71: (1, 2), 72: (1, 0), 98: (0, 1), 99: (0, 1)}
 
 
 def test_lookup_never_multiplies_and_keeps_matched_nulls(spark):
-    dim = spark.createDataFrame([(1, "Vowel"), (1, "Vowel dup"), (2, None)], "id BIGINT, name STRING")
-    out = lookup(_children(spark), dim, "parent_id", "id", "name", "parent_name", "No Parent", "matched")
-    rows = {r["child_name"]: (r["parent_name"], r["matched"]) for r in out.collect()}
-    assert len(rows) == 6 and out.count() == 6
-    assert rows["Pi"] == ("No Parent", False)
-    assert rows["Beta"] == (None, True)
-    assert rows["Alpha"][0] in {"Vowel", "Vowel dup"}
+    dim = spark.createDataFrame([(70, "Lund"), (70, "Malmö"), (71, None)], "id BIGINT, name STRING")
+    rows = lookup(_crates(spark), dim, "depot", "id", "name", "town", "nowhere", "matched").collect()
+    assert len(rows) == 6
+    assert {(r["town"], r["matched"]) for r in rows if r["depot"] > 90} == {("nowhere", False)}
+    assert {(r["town"], r["matched"]) for r in rows if r["depot"] == 71} == {(None, True)}
+    assert {r["town"] for r in rows if r["depot"] == 70} <= {"Lund", "Malmö"}
 
 
 def test_lookup_broadcasts_only_a_dimension_of_known_small_size(spark):
     regions = read_table(spark, data_dir("sf0.01"), "regions")
-    out = lookup(_children(spark), regions, "parent_id", "regionid", "regionname", "p", "none")
+    out = lookup(_crates(spark), regions, "depot", "regionid", "regionname", "p", "none")
     assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
     assert estimated_bytes(regions) is not None
     # An in-memory side has no size estimate, so it is not broadcast.
-    assert broadcast_if_small(_parents(spark)) is not None
-    unknown = lookup(_children(spark), _parents(spark), "parent_id", "parent_id", "parent_name", "p", "none")
+    assert broadcast_if_small(_depots(spark)) is not None
+    unknown = lookup(_crates(spark), _depots(spark), "depot", "depot", "town", "p", "none")
     assert "BroadcastExchange" not in unknown._jdf.queryExecution().optimizedPlan().toString()
 
 
@@ -102,18 +94,14 @@ def test_constant_lookup_defaults_null_and_unknown_keys(spark):
 
 
 def test_nest_orphan_policies(spark):
-    kept = nest_children(_parents(spark), _children(spark), "parent_id", ["parent_name"], ["child_name"],
-                         "children", orphans="keep").rows
-    rows = {r["parent_id"]: (r["parent_name"], len(r["children"])) for r in kept.collect()}
-    assert rows == {1: ("Vowel", 2), 2: ("Consonant", 3), 3: (None, 1), 4: ("Unknown", 0)}
-    failing = nest_children(_parents(spark), _children(spark), "parent_id", ["parent_name"], ["child_name"],
-                            "children", orphans="error").rows
+    def nested(crates, orphans):
+        return nest_children(_depots(spark), crates, "depot", ["town"], ["crate"], "crates", orphans=orphans).rows
+
+    rows = {r["depot"]: (r["town"], len(r["crates"])) for r in nested(_crates(spark), "keep").collect()}
+    assert rows == {70: ("Lund", 2), 71: ("Oslo", 2), 72: ("Turku", 0), 98: (None, 1), 99: (None, 1)}
     with pytest.raises(Exception, match="orphan children"):
-        failing.collect()
-    clean = _children(spark).where("parent_id <> 3")
-    ok = nest_children(_parents(spark), clean, "parent_id", ["parent_name"], ["child_name"], "children",
-                       orphans="error").rows
-    assert ok.count() == 3
+        nested(_crates(spark), "error").collect()
+    assert nested(_crates(spark).where("depot < 90"), "error").count() == 3
 
 
 def test_attach_parent_keeps_both_sides_of_a_name_clash(spark):
