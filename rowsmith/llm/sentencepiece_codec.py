@@ -20,6 +20,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +68,9 @@ class PieceCodec:
         self.byte_ids, self.begin, self.end, self.remember = byte_ids, begin, end, remember
         self._ready = False
 
+    # The codec whose lookup structures this process holds; a worker that outlives a job frees those of the last one.
+    _latest: PieceCodec | None = None
+
     @classmethod
     def from_file(cls, path: str) -> PieceCodec:
         """Read the vocabulary of a model file; refuse models this encoder would not reproduce."""
@@ -85,7 +89,17 @@ class PieceCodec:
         keep = ("pieces", "scores", "first_normal", "byte_ids", "begin", "end", "remember")
         return {k: self.__dict__[k] for k in keep} | {"_ready": False}
 
+    def broadcast(self, spark: SparkSession) -> Broadcast:
+        """This codec on every worker; encoding and decoding share one copy."""
+        context, shared = self.__dict__.get("_shared", (None, None))
+        if context is not spark.sparkContext:
+            context, shared = self._shared = spark.sparkContext, spark.sparkContext.broadcast(self)
+        return shared
+
     def _build(self) -> None:
+        if PieceCodec._latest not in (None, self):
+            PieceCodec._latest.__dict__ = PieceCodec._latest.__getstate__()
+        PieceCodec._latest = self
         normal = range(self.first_normal, len(self.pieces))
         self._score = {self.pieces[i]: self.scores[i] for i in normal}
         self._automaton = ahocorasick.Automaton()
@@ -175,7 +189,7 @@ class PieceCodec:
 
 
 def _per_row(spark: SparkSession, codec: PieceCodec, method: str, kind: str):
-    shared = spark.sparkContext.broadcast(codec)
+    shared = codec.broadcast(spark)
 
     @F.pandas_udf(kind)
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
