@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +26,14 @@ def ranked(df: DataFrame, order: list[Column], rank_col: str = "rank", partition
     numbered = laid_out.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )
-    sizes = sorted(
-        (r["_pid"], r["count"]) for r in numbered.groupBy("_pid").count().collect()
-    )
-    offsets, running = [], 0
-    for pid, count in sizes:
-        offsets.extend([F.lit(pid), F.lit(running)])
-        running += count
-    offset = F.create_map(*offsets) if offsets else F.create_map().cast("map<int,bigint>")
+    sizes = {r["_pid"]: r["count"] for r in numbered.groupBy("_pid").count().collect()}
+    # An array read by partition id, so that a row's cost doesn't depend on the number of partitions.
+    before = accumulate((sizes.get(pid, 0) for pid in range(max(sizes, default=0))), initial=0)
+    offset = F.array(*map(F.lit, before)).cast("array<bigint>")
     # monotonically_increasing_id holds the partition id in its upper 31 bits and the position
     # inside the partition in the lower 33 bits.
     position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    rank = (F.element_at(offset, F.col("_pid")) + position + 1).cast("bigint")
+    rank = (F.get(offset, F.col("_pid")) + position + 1).cast("bigint")
     return numbered.select(rank.alias(rank_col), *[F.col(c) for c in df.columns])
 
 

@@ -11,8 +11,10 @@ cannot state.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Any
 
 import numpy as np
@@ -168,3 +170,21 @@ def split_rows_udtf(sep: str):
                 yield i, field
 
     return SplitFields
+
+
+def name_words_udtf():
+    """A Python table function emitting (position, word, has_prefix) for every word of a text.
+
+    Words are runs of letters, numbers, underscores and apostrophes; the prefix is an argument of the call.
+    """
+    from pyspark.sql.functions import udtf
+
+    @udtf(returnType="position: int, word: string, has_prefix: boolean")
+    class NameWords:
+        def eval(self, text: str, prefix: str):
+            in_word = lambda c: c in "_'" or unicodedata.category(c)[0] in "LN"
+            words = ("".join(run) for inside, run in groupby(text or "", in_word) if inside)
+            for position, word in enumerate(words, start=1):
+                yield position, word, word.startswith(prefix)
+
+    return NameWords

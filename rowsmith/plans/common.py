@@ -31,6 +31,12 @@ def output_path(spark: SparkSession, job: str, out: str | None) -> str:
     return out or fresh_path(spark, job)
 
 
+def computed_once(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as Parquet and return the stored copy, for results that feed several outputs."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_database(spark: SparkSession, label: str) -> str:
     """Create a database unique to this run, stored under the shared folder, and return its name."""
     name = f"rowsmith_{label}_{uuid.uuid4().hex[:10]}"

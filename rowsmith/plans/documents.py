@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.text import letter_tokens, space_tokens, word_tokens
 from rowsmith.operators.aggregates import token_counts, with_count_line
-from rowsmith.plans.common import output_path
+from rowsmith.plans.common import computed_once, output_path
 from rowsmith.sources import files
 from rowsmith.sources.tables import read_table
 
@@ -22,8 +22,7 @@ def _count_and_write(spark: SparkSession, root: str, tokens, job: str, out: str
     docs = read_table(spark, root, "documents").select("text")
     counts = with_count_line(token_counts(docs, tokens(F.col("text"))))
     base = output_path(spark, job, out)
-    counts.write.mode("errorifexists").parquet(f"{base}/counts")
-    written = spark.read.parquet(f"{base}/counts")
+    written = computed_once(counts, f"{base}/counts")
     files.write_lines("line", written, f"{base}/lines")
     return written
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from rowsmith.functions.records import line_amount, pmod_even
 from rowsmith.functions.text import title_case
 from rowsmith.operators.audit import orphan_keys, primary_key_violations
-from rowsmith.operators.joins import attach_parent, cogroup, lookup, merge_into_children, nest_children, one_per_key
+from rowsmith.operators.grouping import numbered_chunks
+from rowsmith.operators.joins import attach_parent, cogroup, lookup, merge_into_children, nest_children, one_per_key, unnest
 from rowsmith.operators.ordering import first_rows, ranked, sample_rows
 from rowsmith.plans.common import keep_observation, keep_side_output, report, run_database
 from rowsmith.session import fresh_path
@@ -121,6 +122,27 @@ def product_order_cogroup(spark: SparkSession, root: str) -> DataFrame:
     }, "productid")
 
 
+def product_order_bounded_groups(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
+    """Products and order lines grouped by product id, with at most ``n`` lines to a row.
+
+    A product with more lines spans several rows, numbered by ``chunk``; each repeats its product rows.
+    """
+    d = read_table(spark, root, "order_details").select("productid", "orderid", "quantity", "unitprice")
+    lines = numbered_chunks(d, "productid", n).groupBy("productid", "chunk").agg(
+        F.collect_list(F.struct("orderid", "quantity", "unitprice")).alias("lines"))
+    chunks = d.groupBy("productid").agg(F.ceil(F.count("*") / n).cast("int").alias("chunks"))
+    p = read_table(spark, root, "products").groupBy("productid").agg(
+        F.collect_list(F.struct("productname", "unitprice")).alias("products"))
+    # Products are repeated for each chunk before they meet the lines, so that the join has no frequent key.
+    p = p.join(chunks.withColumnRenamed("productid", "_of"), F.col("productid").eqNullSafe(F.col("_of")), "left")
+    p = p.select(F.col("productid").alias("_id"), "products", F.explode(F.sequence(F.lit(1), F.coalesce("chunks", F.lit(1)))).alias("_chunk"))
+    both = lines.join(p, F.col("productid").eqNullSafe(F.col("_id")) & (F.col("chunk") == F.col("_chunk")), "full")
+    return both.select(
+        F.coalesce("productid", "_id").alias("productid"), F.coalesce("chunk", "_chunk").alias("chunk"),
+        F.coalesce("products", F.array().cast(p.schema["products"].dataType)).alias("products"),
+        F.coalesce("lines", F.array().cast(lines.schema["lines"].dataType)).alias("lines"))
+
+
 def order_lines_with_order(spark: SparkSession, root: str) -> DataFrame:
     """Every order line once, with the fields of one header row of its order (nulls for orphans)."""
     d = read_table(spark, root, "order_details")
@@ -143,6 +165,12 @@ def order_lines_nested(spark: SparkSession, root: str) -> DataFrame:
     return nested.rows
 
 
+def nested_orders_unnest(spark: SparkSession, root: str) -> DataFrame:
+    """Nested orders expanded again: one row per order line, with the customer and date of its order."""
+    nested = nested_orders(spark, root, ["customerid", "orderdate"], "nested_orders_unnest")
+    return unnest(nested.rows, "lines", ["orderid", "customerid", "orderdate"])
+
+
 def order_lines_flat_groups(spark: SparkSession, root: str) -> DataFrame:
     """One row per order with a list of merged header-and-line records (line fields win)."""
     parent_fields = ["customerid", "orderdate", "shipcountry"]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions.parse import with_shared
 from rowsmith.functions.records import utc_hour
 from rowsmith.operators.aggregates import distinct_count_estimate
+from rowsmith.operators.grouping import sessions
 from rowsmith.sources.tables import read_table
 
 # A request line: upper-case method, one space, a path starting with '/', one space, HTTP/<n>.<n>.
@@ -95,3 +96,10 @@ def distinct_users_per_hour_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct users per UTC hour of event time; exact for hours with few users."""
     r = _requests(spark, root).select(utc_hour(F.col("event_timestamp")).alias("event_hour"), "user_id")
     return distinct_count_estimate(r, ["event_hour"], "user_id", "users")
+
+
+def request_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Activity sessions per user: a silence of more than ``gap_minutes`` ends one."""
+    messages = distinct_messages(_requests(spark, root), ["user_id", "event_timestamp"])
+    found = sessions(messages, ["user_id"], "event_timestamp", F.make_dt_interval(mins=F.lit(gap_minutes)))
+    return found.select("user_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"), F.col("n").alias("requests"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.payloads import decoded_points
-from rowsmith.plans.common import output_path
+from rowsmith.plans.common import computed_once, output_path
 from rowsmith.sources import files
 from rowsmith.sources.tables import read_table
 
@@ -35,8 +35,10 @@ def ride_status_counts(spark: SparkSession, root: str, out: str | None = None) -
     counts = counts.withColumn(
         "line", F.concat(F.coalesce(F.col("ride_status"), F.lit("None")), F.lit(":\t"), F.col("count").cast("string"))
     )
-    files.write_lines("line", counts, output_path(spark, "ride_status_counts", out))
-    return counts
+    base = output_path(spark, "ride_status_counts", out)
+    written = computed_once(counts, f"{base}/counts")
+    files.write_lines("line", written, f"{base}/lines")
+    return written
 
 
 def ride_greetings_join(spark: SparkSession, root: str) -> DataFrame:

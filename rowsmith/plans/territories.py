@@ -172,8 +172,9 @@ def region_case_fan_out(spark: SparkSession, root: str, out: str | None = None)
         "lower": [(F.col("regionid") * 100).alias("id"), F.lower("regionname").alias("name")],
         "upper": [(F.col("regionid") * 10).alias("id"), F.upper("regionname").alias("name")],
     })
-    both.write.mode("errorifexists").partitionBy("branch").json(output_path(spark, "region_case_fan_out", out))
-    return both
+    path = output_path(spark, "region_case_fan_out", out)
+    write_routes(both, path, "branch")
+    return files.read_json_lines(spark, path, both.schema).select(*both.columns)
 
 
 # Schema of the nested region table.

@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.operators.udfs import CombineFn, combine, map_with_resource, python_title, split_rows_udtf
+from rowsmith.functions.records import int_from_text
+from rowsmith.operators.udfs import CombineFn, combine, map_with_resource, name_words_udtf, python_title, split_rows_udtf
 from rowsmith.plans.territories import NO_REGION, REGION_NAMES
 from rowsmith.sources.tables import read_table
 
@@ -49,11 +50,9 @@ def product_sales_user_combine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _decode_regions(names: dict, batch: pd.DataFrame) -> pd.DataFrame:
-    ids = pd.to_numeric(batch["territoryid"].str.strip(), errors="coerce")
-    whole = ids.notna() & (ids == ids.round())
     region = batch["regionid"].map(lambda r: names.get(int(r), NO_REGION) if pd.notna(r) else NO_REGION)
     return pd.DataFrame({
-        "territoryid": ids.where(whole).astype("Int64"),
+        "territoryid": pd.array([None if pd.isna(i) else int(i) for i in batch["territoryid"]], "Int64"),
         "territoryname": batch["territoryname"],
         "regionid": batch["regionid"].astype("Int64"),
         "regionname": region,
@@ -64,7 +63,8 @@ def territory_region_decode_per_partition(spark: SparkSession, root: str) -> Dat
     """Region names decoded through a lookup table built once per partition and used for every
     batch of that partition."""
     t = read_table(spark, root, "territories").select(
-        F.col("territoryid"), F.col("territoryname"), F.col("regionid"))
+        # As text, since pandas turns nullable whole numbers into floats, which lose digits.
+        int_from_text(F.col("territoryid")).cast("string").alias("territoryid"), "territoryname", "regionid")
     return map_with_resource(
         t, setup=lambda: dict(REGION_NAMES), process=_decode_regions,
         schema="territoryid BIGINT, territoryname STRING, regionid BIGINT, regionname STRING",
@@ -87,3 +87,13 @@ def customer_line_fields_udtf(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(
         "SELECT l.line_no, f.position, f.field FROM {lines} l, LATERAL split_fields(l.value) f", lines=lines
     )
+
+
+def territory_udtf_rows(spark: SparkSession, root: str, prefix: str = "S") -> DataFrame:
+    """One row per word of each territory's name, and whether it begins with ``prefix``, through a
+    Python table function that takes the prefix as an argument."""
+    territories = read_table(spark, root, "territories").select("territoryid", "territoryname")
+    spark.udtf.register("name_words", name_words_udtf())
+    return spark.sql(
+        "SELECT t.territoryid, w.position, w.word, w.has_prefix FROM {territories} t, LATERAL name_words(t.territoryname, :prefix) w",
+        args={"prefix": prefix}, territories=territories)

@@ -63,11 +63,18 @@ def test_children_are_grouped_before_the_join(spark):
 
 
 def test_each_payload_is_parsed_once(spark):
-    for job in [rides.ride_bounding_boxes, rides.ride_trip_summaries, rides.ride_status_counts]:
+    for job in [rides.ride_bounding_boxes, rides.ride_trip_summaries]:
         plan = _plan(job(spark, data_dir("sf0.01")))
         assert plan.count("from_json(") == 1 and "json_object_keys" not in plan.lower()
 
 
+def test_written_results_are_not_computed_again(spark):
+    sources = {rides.ride_status_counts: "ride_messages", territories.region_case_fan_out: "regions.parquet",
+               customers.customer_lines_quarantine: "customer_lines.parquet"}
+    for job, source in sources.items():
+        assert not [f for f in job(spark, data_dir("sf0.01")).inputFiles() if source in f]
+
+
 def test_each_line_is_split_once(spark):
     for job in [customers.customer_lines_lenient_parse, customers.orders_per_customer_country,
                 requests.request_line_fields]:

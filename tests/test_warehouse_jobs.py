@@ -77,6 +77,14 @@ def test_side_outputs_hold_rejected_and_orphan_rows(spark):
     assert OBSERVATIONS["order_lines_nested"].get["orphans"] == orphans > 0
 
 
+def test_lenient_parse_reports_dropped_lines(spark):
+    root = data_dir("odd")
+    kept = len(customers.customer_lines_lenient_parse(spark, root).collect())
+    seen = duckdb_rows(root, "SELECT COUNT(*) FROM customer_lines")[0][0]
+    job = "customer_lines_lenient_parse"
+    assert customers.dropped_lines(OBSERVATIONS[f"{job}.input"], OBSERVATIONS[f"{job}.kept"]) == seen - kept > 0
+
+
 def test_content_signature_tells_multisets_apart(spark):
     a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k BIGINT, v STRING")
     same = spark.createDataFrame([(2, None), (1, "x"), (1, "x")], "k BIGINT, v STRING")
