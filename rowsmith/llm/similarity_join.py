@@ -4,7 +4,7 @@ Each distinct text is a set of hashed n-grams. A run puts every set into the buc
 sampled so that similar sets mostly choose the same. Buckets that are too large are split again by a
 further sampled n-gram, and so on; in small buckets all sets are compared. A pair can miss each other
 in one run, so runs repeat with other samples until the wanted recall. Groups of near copies that no
-sample splits are compared in parts, each of which also holds the same few sets of the whole group.
+sample splits are dealt into parts, and every two parts are compared in a task of their own.
 """
 
 from __future__ import annotations
@@ -100,16 +100,18 @@ def _sets(docs: DataFrame, words: int, runs: int) -> DataFrame:
     return docs.withColumn("_set", build.asNondeterministic()("text"))
 
 
-def compare(keys: np.ndarray, grams: list[bytes], sketches: list[bytes], similarity: float) -> list[tuple[int, int]]:
+def compare(keys: np.ndarray, parts: np.ndarray, inside: np.ndarray, grams: list[bytes], sketches: list[bytes],
+            similarity: float) -> list[tuple[int, int]]:
     """Links that hold the similar sets of a bucket together.
 
-    Every pair is compared unless other links already connect it.
+    Every pair is compared unless other links already connect it, or both sets are of one part that
+    isn't compared ``inside`` here.
     """
     group, links = np.arange(len(keys)), []
     table = np.frombuffer(b"".join(sketches), np.uint32).reshape(len(keys), SKETCH)
     sizes = np.array([len(g) // 4 for g in grams])
     for i in range(len(keys) - 1):
-        others = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
+        others = np.flatnonzero((group[i + 1 :] != group[i]) & (inside[i] | (parts[i + 1 :] != parts[i]))) + i + 1
         others = others[np.minimum(sizes[others], sizes[i]) >= similarity * np.maximum(sizes[others], sizes[i])]
         others = others[(table[others] == table[i]).mean(axis=1) >= similarity - SLACK]
         own = np.frombuffer(grams[i], np.uint32)
@@ -130,12 +132,12 @@ def _compare_buckets(members: DataFrame, similarity: float) -> DataFrame:
         held, bucket = [], None
 
         def result() -> pa.RecordBatch:
-            keys, grams, sketches = zip(*held) if held else ((), (), ())
-            found = compare(np.array(keys), grams, sketches, similarity) if len(held) > 1 else []
+            keys, parts, inside, grams, sketches = zip(*held) if held else ((),) * 5
+            found = compare(np.array(keys), np.array(parts), np.array(inside), grams, sketches, similarity) if len(held) > 1 else []
             return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
         for batch in batches:
-            for name, *row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "set_key", "grams", "sketch"))):
+            for name, *row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "set_key", "part", "inside", "grams", "sketch"))):
                 if name != bucket:
                     if len(held) > 1:
                         yield result()
@@ -146,31 +148,38 @@ def _compare_buckets(members: DataFrame, similarity: float) -> DataFrame:
     return members.mapInArrow(links, "a long, b long")
 
 
-def _buckets(sets: DataFrame, runs: int, largest: int) -> DataFrame:
-    """``set_key`` and ``bucket`` of the sets that have company in a bucket, of ``largest`` sets at most."""
-    run = F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")
-    left = sets.select("set_key", "paths", run).select("set_key", F.slice("paths", F.col("run") * DEPTH + 1, DEPTH).alias("path"))
-    done = []
+def _buckets(paths: DataFrame, largest: int) -> DataFrame:
+    """``set_key``, ``run``, ``bucket`` and its ``count`` for sets that have company in a run.
+
+    ``paths`` has a ``path`` for each set and run. Only buckets of whole paths hold more than ``largest`` sets.
+    """
+    left, found = paths, None
     for level in range(DEPTH):
         left = left.withColumn("bucket", F.get("path", F.lit(level)))
         sizes = left.groupBy("bucket").count().where("count > 1")
         left = stored(left.join(sizes, "bucket"), "buckets")  # a set alone in its bucket has nothing to meet there
-        done.append(left.where(F.col("count") <= largest).select("set_key", "bucket"))
+        done = left.where((F.col("count") <= largest) | F.lit(level == DEPTH - 1)).select("set_key", "run", "bucket", "count")
+        found = found.union(done) if found else done
         left = left.where(F.col("count") > largest).drop("count")
         if left.isEmpty():
             break
-    else:
-        # Near copies: deal them over parts, and put the group's lowest sets into each part.
-        sizes = left.groupBy("bucket").agg(F.ceil(F.count("*") / (largest // 2)).alias("parts"), F.min("set_key").alias("low"),
-                                           F.max("set_key").alias("high"))
-        part = lambda n: F.xxhash64("bucket", n)
-        dealt = left.join(sizes, "bucket").select("set_key", part(F.pmod(F.xxhash64("set_key", "bucket"), "parts")).alias("bucket"))
-        common = sizes.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("n"), F.array("low", "high").alias("ends"))
-        done += [dealt, common.select(F.explode("ends").alias("set_key"), part("n").alias("bucket"))]
-    found = done[0]
-    for more in done[1:]:
-        found = found.union(more)
-    return found.distinct()
+    return found
+
+
+def _dealt(buckets: DataFrame, largest: int) -> DataFrame:
+    """``buckets`` with those of over ``largest`` sets dealt into parts, and a bucket for every two parts.
+
+    Each set has a ``part``; its pairs within that part are compared where ``inside`` is true, which is in
+    one bucket only.
+    """
+    parts = F.when(F.col("count") > largest, F.ceil(F.col("count") / (largest / 2))).otherwise(1)
+    dealt = buckets.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("set_key", "bucket"), "parts"))
+    # At least three parts, so that a part and the next one meet in a bucket that no other such two share.
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(1), F.col("parts") - 1))
+    dealt = dealt.withColumn("step", F.explode(others)).withColumn("other", F.pmod(F.col("part") + F.col("step"), "parts"))
+    bucket = F.when(F.col("parts") == 1, F.col("bucket")).otherwise(
+        F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")))
+    return dealt.withColumns({"bucket": bucket, "inside": F.col("step") <= 1}).drop("count", "parts", "step", "other")
 
 
 def similar_classes(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL,
@@ -187,8 +196,10 @@ def similar_classes(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     rows = _sets(docs.select("doc_id", "text"), words, runs)
     rows = stored(rows.select("doc_id", F.xxhash64("text").alias("text_key"), F.monotonically_increasing_id().alias("row"), "_set.*"), "sets")
     firsts = rows.where("set_key is not null").groupBy("set_key").agg(F.min("row").alias("row"), F.min("doc_id").alias("low_id"))
-    buckets = _buckets(rows.select("row", "paths").join(firsts, "row").select("set_key", "paths"), runs, largest)
-    placed = stored(buckets.join(firsts.select("set_key", "row"), "set_key"), "placed")
+    run = F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")
+    first_paths = rows.select("row", "paths").join(firsts, "row").select("set_key", "paths", run)
+    buckets = _buckets(first_paths.select("set_key", "run", F.slice("paths", F.col("run") * DEPTH + 1, DEPTH).alias("path")), largest)
+    placed = _dealt(stored(buckets.join(firsts.select("set_key", "row"), "set_key"), "placed"), largest)
     members = rows.select("row", "grams", "sketch").join(placed, "row")  # only sets with company are moved on
     links = _compare_buckets(members.repartition("bucket").sortWithinPartitions("bucket", "set_key"), similarity)
     links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
