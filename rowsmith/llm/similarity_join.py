@@ -3,7 +3,8 @@
 Each distinct text is a set of hashed n-grams. A run puts every set into the bucket of one n-gram,
 sampled so that similar sets mostly choose the same. Buckets that are too large are split again by a
 further sampled n-gram, and so on; in small buckets all sets are compared. A pair can miss each other
-in one run, so runs repeat with other samples until the wanted recall. Groups of near copies that no
+in one run, so runs repeat with other samples until the wanted recall; sets whose buckets split often
+take part in more runs, since each split may part a pair. Groups of near copies that no
 sample splits are dealt into parts, and every two parts are compared in a task of their own.
 """
 
@@ -23,8 +24,9 @@ from rowsmith.sources.tables import read_table
 
 WORDS = 5  # in an n-gram
 SIMILARITY = 0.8  # Jaccard similarity of a link, at least
-RECALL = 0.99  # chance that a link of just that similarity is found, if its buckets split once
+RECALL = 0.99  # chance that a link of just that similarity is found, at least
 DEPTH = 5  # n-grams on a path
+USUAL_DEPTH = 2  # n-grams after which most buckets are small; sets that need more take part in more runs
 LARGEST = 500  # sets that are compared with each other in one bucket
 SKETCH = 64  # n-grams kept of each set, to skip comparisons of unlike sets
 SLACK = 0.25  # how far below the similarity a sketch may lie (five standard errors)
@@ -33,9 +35,12 @@ EDGES = np.arange(SKETCH, dtype=np.uint64) * np.uint64(2**64 // SKETCH)  # range
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def runs_for(recall: float, similarity: float) -> int:
-    """Runs needed so that a pair which meets with chance ``similarity`` squared in each is found."""
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity**2)))
+def runs_for(recall: float, similarity: float, depth: int) -> int:
+    """Runs needed to find a pair with chance ``recall`` if its buckets are named by ``depth`` n-grams.
+
+    Two sets choose the same n-gram with a chance of their ``similarity``.
+    """
+    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity**depth)))
 
 
 def _mixed(values: np.ndarray, seed: int | np.uint64) -> np.ndarray:
@@ -57,13 +62,13 @@ def ngrams(text: str, words: int = WORDS) -> np.ndarray:
     return np.unique(total)
 
 
-def paths(grams: np.ndarray, runs: int) -> list[int]:
+def paths(grams: np.ndarray, runs: range) -> list[int]:
     """For each run the keys of a path: each names the n-grams chosen so far. Equal sets have equal paths.
 
     A run puts all n-grams into an order of its own and chooses the first ones of the set.
     """
     keys = []
-    for run in range(runs):
+    for run in runs:
         order = _mixed(grams, run + 1)
         chosen = np.sort(np.partition(order, DEPTH)[:DEPTH] if len(order) > DEPTH else order)
         chosen = np.pad(chosen, (0, DEPTH - len(chosen)), "edge")
@@ -92,7 +97,7 @@ def _sets(docs: DataFrame, words: int, runs: int) -> DataFrame:
                 grams = ngrams(text or "", words)
                 if len(grams):
                     key = _mixed(np.array([np.bitwise_xor.reduce(_mixed(grams, 3)) ^ np.uint64(len(grams))]), 5).view(np.int64)[0]
-                    rows.append((key, (grams >> np.uint64(32)).astype(np.uint32).tobytes(), sketch(grams), paths(grams, runs)))
+                    rows.append((key, (grams >> np.uint64(32)).astype(np.uint32).tobytes(), sketch(grams), paths(grams, range(runs))))
                 else:
                     rows.append((None, None, None, None))
             yield pd.DataFrame(rows, columns=["set_key", "grams", "sketch", "paths"]).astype({"set_key": "Int64"})
@@ -100,6 +105,17 @@ def _sets(docs: DataFrame, words: int, runs: int) -> DataFrame:
     return docs.withColumn("_set", build.asNondeterministic()("text"))
 
 
+def _more_paths(runs: range):
+    """Function of the stored n-grams of sets that returns their paths in further runs."""
+
+    @F.pandas_udf("array<long>")
+    def build(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for sets in batches:
+            yield pd.Series([paths(np.frombuffer(grams, np.uint32).astype(np.uint64), runs) for grams in sets], dtype=object)
+
+    return build
+
+
 def compare(keys: np.ndarray, parts: np.ndarray, inside: np.ndarray, grams: list[bytes], sketches: list[bytes],
             similarity: float) -> list[tuple[int, int]]:
     """Links that hold the similar sets of a bucket together.
@@ -148,12 +164,15 @@ def _compare_buckets(members: DataFrame, similarity: float) -> DataFrame:
     return members.mapInArrow(links, "a long, b long")
 
 
-def _buckets(paths: DataFrame, largest: int) -> DataFrame:
+def _buckets(sets: DataFrame, runs: range, largest: int) -> tuple[DataFrame, DataFrame | None]:
     """``set_key``, ``run``, ``bucket`` and its ``count`` for sets that have company in a run.
 
-    ``paths`` has a ``path`` for each set and run. Only buckets of whole paths hold more than ``largest`` sets.
+    ``sets`` has the ``paths`` of each set, one after the other. Only buckets of whole paths hold more than
+    ``largest`` sets. Also returns the sets, repeated, that the usual depth leaves in too large a bucket.
     """
-    left, found = paths, None
+    run = F.explode(F.sequence(F.lit(runs.start), F.lit(runs.stop - 1))).alias("run")
+    path = F.slice("paths", (F.col("run") - runs.start) * DEPTH + 1, DEPTH).alias("path")
+    left, found, deep = sets.select("set_key", "paths", run).select("set_key", "run", path), None, None
     for level in range(DEPTH):
         left = left.withColumn("bucket", F.get("path", F.lit(level)))
         sizes = left.groupBy("bucket").count().where("count > 1")
@@ -163,7 +182,9 @@ def _buckets(paths: DataFrame, largest: int) -> DataFrame:
         left = left.where(F.col("count") > largest).drop("count")
         if left.isEmpty():
             break
-    return found
+        if level == USUAL_DEPTH - 1:
+            deep = left.select("set_key")
+    return found, deep
 
 
 def _dealt(buckets: DataFrame, largest: int) -> DataFrame:
@@ -192,13 +213,15 @@ def similar_classes(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     connect aren't counted again. Texts without words, null ones too, have a null ``class_key`` and no
     links. ``text_key`` is the hashed text, so that rows which share an id stay apart.
     """
-    runs = runs_for(recall, similarity)
+    runs, most_runs = (runs_for(recall, similarity, depth) for depth in (USUAL_DEPTH, DEPTH))
     rows = _sets(docs.select("doc_id", "text"), words, runs)
     rows = stored(rows.select("doc_id", F.xxhash64("text").alias("text_key"), F.monotonically_increasing_id().alias("row"), "_set.*"), "sets")
     firsts = rows.where("set_key is not null").groupBy("set_key").agg(F.min("row").alias("row"), F.min("doc_id").alias("low_id"))
-    run = F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")
-    first_paths = rows.select("row", "paths").join(firsts, "row").select("set_key", "paths", run)
-    buckets = _buckets(first_paths.select("set_key", "run", F.slice("paths", F.col("run") * DEPTH + 1, DEPTH).alias("path")), largest)
+    buckets, deep = _buckets(rows.select("row", "paths").join(firsts, "row").select("set_key", "paths"), range(runs), largest)
+    if deep and most_runs > runs:
+        often = stored(rows.select("row", "grams").join(firsts.join(deep, "set_key", "left_semi"), "row")
+                       .select("set_key", _more_paths(range(runs, most_runs))("grams").alias("paths")), "paths")
+        buckets = buckets.union(_buckets(often, range(runs, most_runs), largest)[0])
     placed = _dealt(stored(buckets.join(firsts.select("set_key", "row"), "set_key"), "placed"), largest)
     members = rows.select("row", "grams", "sketch").join(placed, "row")  # only sets with company are moved on
     links = _compare_buckets(members.repartition("bucket").sortWithinPartitions("bucket", "set_key"), similarity)
