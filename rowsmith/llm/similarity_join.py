@@ -116,44 +116,54 @@ def _more_paths(runs: range):
     return build
 
 
-def compare(keys: np.ndarray, parts: np.ndarray, inside: np.ndarray, grams: list[bytes], sketches: list[bytes],
-            similarity: float) -> list[tuple[int, int]]:
-    """Links that hold the similar sets of a bucket together.
+def compare(keys: np.ndarray, parts: np.ndarray, inside: np.ndarray, earlier: np.ndarray, grams: list[bytes],
+            sketches: list[bytes], similarity: float) -> list[tuple[int, int, int]]:
+    """For each set of a bucket that has links: its key, that of a set in its group, and its number of links.
 
-    Every pair is compared unless other links already connect it, or both sets are of one part that
-    isn't compared ``inside`` here.
+    Every pair is compared, except those that met in one of their ``earlier`` buckets, and those of one
+    part that isn't compared ``inside`` here. Chains of links make a group; all its sets name the same one.
     """
-    group, links = np.arange(len(keys)), []
+    group, links, codes = np.arange(len(keys)), np.zeros(len(keys), np.int64), None
     table = np.frombuffer(b"".join(sketches), np.uint32).reshape(len(keys), SKETCH)
     sizes = np.array([len(g) // 4 for g in grams])
     for i in range(len(keys) - 1):
-        others = np.flatnonzero((group[i + 1 :] != group[i]) & (inside[i] | (parts[i + 1 :] != parts[i]))) + i + 1
+        others = np.arange(i + 1, len(keys)) if inside[i] else np.flatnonzero(parts[i + 1 :] != parts[i]) + i + 1
         others = others[np.minimum(sizes[others], sizes[i]) >= similarity * np.maximum(sizes[others], sizes[i])]
         others = others[(table[others] == table[i]).mean(axis=1) >= similarity - SLACK]
-        own = np.frombuffer(grams[i], np.uint32)
-        for j in others.tolist():
-            if group[j] == group[i]:
-                continue
-            both = len(np.intersect1d(own, np.frombuffer(grams[j], np.uint32)))
-            if both >= similarity * (sizes[i] + sizes[j] - both):
-                links.append((int(keys[i]), int(keys[j])))
-                group[group == group[j]] = group[i]
-    return links
+        others = others[~(earlier[others] == earlier[i]).any(axis=1)]
+        if not len(others):
+            continue
+        if codes is None:  # number the n-grams of the bucket, so that a table tells which ones a set has
+            names, numbers = np.unique(np.frombuffer(b"".join(grams), np.uint32), return_inverse=True)
+            codes, has = np.split(numbers, np.cumsum(sizes)[:-1]), np.zeros(len(names), bool)
+        has[codes[i]] = True
+        found = has[np.concatenate([codes[j] for j in others])]
+        has[codes[i]] = False
+        both = np.add.reduceat(found, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        linked = others[both >= similarity * (sizes[others] + sizes[i] - both)]
+        if len(linked):
+            links[linked] += 1
+            links[i] += len(linked)
+            group[np.isin(group, group[linked])] = group[i]
+    return [(int(keys[i]), int(keys[group[i]]), int(links[i])) for i in np.flatnonzero(links)]
 
 
 def _compare_buckets(members: DataFrame, similarity: float) -> DataFrame:
-    """Links in each ``bucket`` of ``members``, whose rows come sorted by bucket."""
+    """Linked sets in each ``bucket`` of ``members``, whose rows come sorted by bucket."""
+    columns = ("bucket", "set_key", "part", "inside", "earlier", "grams", "sketch")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, bucket = [], None
 
         def result() -> pa.RecordBatch:
-            keys, parts, inside, grams, sketches = zip(*held) if held else ((),) * 5
-            found = compare(np.array(keys), np.array(parts), np.array(inside), grams, sketches, similarity) if len(held) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+            found = []
+            if len(held) > 1:
+                *numbers, grams, sketches = zip(*held)
+                found = compare(*map(np.array, numbers), grams, sketches, similarity)
+            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in range(3)], ["a", "b", "n"])
 
         for batch in batches:
-            for name, *row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "set_key", "part", "inside", "grams", "sketch"))):
+            for name, *row in zip(*(batch.column(c).to_pylist() for c in columns)):
                 if name != bucket:
                     if len(held) > 1:
                         yield result()
@@ -161,7 +171,7 @@ def _compare_buckets(members: DataFrame, similarity: float) -> DataFrame:
                 held.append(row)
         yield result()
 
-    return members.mapInArrow(links, "a long, b long")
+    return members.mapInArrow(links, "a long, b long, n long")
 
 
 def _buckets(sets: DataFrame, runs: range, largest: int) -> tuple[DataFrame, DataFrame | None]:
@@ -187,6 +197,18 @@ def _buckets(sets: DataFrame, runs: range, largest: int) -> tuple[DataFrame, Dat
     return found, deep
 
 
+def _with_earlier(buckets: DataFrame, runs: int) -> DataFrame:
+    """``buckets`` with the buckets that each set had in ``earlier`` runs, in order.
+
+    The set's own key stands for a run without company, so that no two sets share it.
+    """
+    homes = [F.max(F.when(F.col("run") == run, F.struct("bucket", "count"))).alias(f"run{run}") for run in range(runs)]
+    sets = buckets.groupBy("set_key").agg(*homes).select("set_key", F.array(*(f"run{run}" for run in range(runs))).alias("homes"))
+    names = F.transform("homes", lambda home: F.coalesce(home["bucket"], F.col("set_key")))
+    placed = sets.select("set_key", names.alias("names"), F.posexplode("homes").alias("run", "home")).where("home is not null")
+    return placed.select("set_key", "home.*", F.slice("names", F.lit(1), F.col("run")).alias("earlier"))
+
+
 def _dealt(buckets: DataFrame, largest: int) -> DataFrame:
     """``buckets`` with those of over ``largest`` sets dealt into parts, and a bucket for every two parts.
 
@@ -209,11 +231,11 @@ def similar_classes(docs: DataFrame, words: int = WORDS, similarity: float = SIM
 
     Texts with equal n-gram sets, and those linked by a chain of pairs with at least ``similarity``, are
     one class: ``class_key`` tells classes apart, ``class_id`` is the lowest ``doc_id`` in one. ``n_links``
-    counts the links to different texts that hold the class together; texts that other links already
-    connect aren't counted again. Texts without words, null ones too, have a null ``class_key`` and no
+    counts the different n-gram sets that are similar to the row's own. Texts without words, null ones too, have a null ``class_key`` and no
     links. ``text_key`` is the hashed text, so that rows which share an id stay apart.
     """
-    runs, most_runs = (runs_for(recall, similarity, depth) for depth in (USUAL_DEPTH, DEPTH))
+    # A pair can be missed by the usual runs, or by those for large buckets: both together as often as ``recall`` allows.
+    runs, most_runs = (runs_for(1 - share * (1 - recall), similarity, depth) for share, depth in ((0.7, USUAL_DEPTH), (0.3, DEPTH)))
     rows = _sets(docs.select("doc_id", "text"), words, runs)
     rows = stored(rows.select("doc_id", F.xxhash64("text").alias("text_key"), F.monotonically_increasing_id().alias("row"), "_set.*"), "sets")
     firsts = rows.where("set_key is not null").groupBy("set_key").agg(F.min("row").alias("row"), F.min("doc_id").alias("low_id"))
@@ -222,12 +244,14 @@ def similar_classes(docs: DataFrame, words: int = WORDS, similarity: float = SIM
         often = stored(rows.select("row", "grams").join(firsts.join(deep, "set_key", "left_semi"), "row")
                        .select("set_key", _more_paths(range(runs, most_runs))("grams").alias("paths")), "paths")
         buckets = buckets.union(_buckets(often, range(runs, most_runs), largest)[0])
+        runs = most_runs
+    buckets = _with_earlier(buckets, runs)
     placed = _dealt(stored(buckets.join(firsts.select("set_key", "row"), "set_key"), "placed"), largest)
     members = rows.select("row", "grams", "sketch").join(placed, "row")  # only sets with company are moved on
     links = _compare_buckets(members.repartition("bucket").sortWithinPartitions("bucket", "set_key"), similarity)
-    links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
-    counts = links.select(F.explode(F.array("a", "b")).alias("set_key")).groupBy("set_key").agg(F.count("*").alias("n_links"))
-    joined = firsts.join(counts, "set_key", "left").join(components(links).withColumnRenamed("node", "set_key"), "set_key", "left")
+    links = stored(links, "links")
+    counts = links.groupBy(F.col("a").alias("set_key")).agg(F.sum("n").alias("n_links"))
+    joined = firsts.join(counts, "set_key", "left").join(components(links.select("a", "b")).withColumnRenamed("node", "set_key"), "set_key", "left")
     joined = joined.withColumn("class_key", F.coalesce("component", "set_key"))
     names = joined.groupBy("class_key").agg(F.min("low_id").alias("class_id"))
     classes = joined.join(names, "class_key").select("set_key", "class_key", "class_id", "n_links")
