@@ -19,6 +19,7 @@ from rowsmith.sources.tables import read_table
 # Known licence sentences by identifier. {version} stands for a version number.
 SENTENCES = {
     "apache-short": "Licensed under the Apache License, Version {version}",
+    "apache-header": 'Licensed under the Apache License, Version {version} (the "License")',
     "apache-compliance": "you may not use this file except in compliance with the License",
     "apache-copy": "You may obtain a copy of the License at",
     "apache-warranty": "Unless required by applicable law or agreed to in writing, software distributed under the "
@@ -37,10 +38,29 @@ SENTENCES = {
     "following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
     "the following disclaimer in the documentation and/or other materials provided with the distribution",
+    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "promote products derived from this software without specific prior written permission",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+    "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "mpl-form": "This Source Code Form is subject to the terms of the Mozilla Public License, v",  # a text is split after "v."
     "gpl-work": "This work is licensed under the GNU General Public License, version {version}",
     "gpl-program": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
     "General Public License as published by the Free Software Foundation, either version {version} of the License, or "
     "(at your option) any later version",
+    "gpl-program-old": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+    "General Public License as published by the Free Software Foundation; either version {version} of the License, or "
+    "(at your option) any later version",
+    "lgpl-library": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+    "Lesser General Public License as published by the Free Software Foundation; either version {version} of the License, "
+    "or (at your option) any later version",
+    "lgpl-program": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+    "Lesser General Public License as published by the Free Software Foundation, either version {version} of the License, "
+    "or (at your option) any later version",
+    "agpl-program": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+    "Affero General Public License as published by the Free Software Foundation, either version {version} of the License, "
+    "or (at your option) any later version",
     "cc-by-nc": "Licensed under CC BY-NC {version}",
     "cc-by-sa": "Licensed under CC BY-SA {version}",
     "cc-by": "Licensed under CC BY {version}",
@@ -49,15 +69,25 @@ SENTENCES = {
 
 # Ordered rules: a licence and the sentence identifiers that follow each other in it.
 RULES = [
+    ("Apache", ("apache-header", "apache-compliance", "apache-copy", "apache-warranty")),
+    ("Apache", ("apache-header",)),
     ("Apache", ("apache-short", "apache-compliance", "apache-copy", "apache-warranty")),
     ("Apache", ("apache-short",)),
     ("MIT", ("mit-grant", "mit-notice")),
     ("MIT", ("mit-grant",)),
     ("MIT", ("mit-short",)),
     ("MIT", ("mit-licensed",)),
+    ("BSD", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD", ("bsd-grant", "bsd-source")),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
+    ("MPL-2.0", ("mpl-form",)),
+    ("LGPL-or-later", ("lgpl-library",)),
+    ("LGPL-or-later", ("lgpl-program",)),
+    ("AGPL-or-later", ("agpl-program",)),
     ("GPL-or-later", ("gpl-program",)),
+    ("GPL-or-later", ("gpl-program-old",)),
     ("GPL", ("gpl-work",)),
     ("CC-BY-NC", ("cc-by-nc",)),
     ("CC-BY-SA", ("cc-by-sa",)),
@@ -78,7 +108,16 @@ def normalise(sentence: str) -> tuple[str, str]:
     return VERSION.sub("version#", plain), version[0] if version else ""
 
 
-KNOWN = {normalise(text.replace("{version}", "1"))[0]: name for name, text in SENTENCES.items()}
+def pieces(sentence: str) -> tuple[str, ...]:
+    """The normalised parts into which a text's split cuts a known sentence, at its colons for instance."""
+    parts = (normalise(part)[0] for part in SENTENCE_END.split(sentence.replace("{version}", "1")))
+    return tuple(part for part in parts if part)
+
+
+PIECES = {name: pieces(text) for name, text in SENTENCES.items()}
+KNOWN = {part for parts in PIECES.values() for part in parts}
+# Rules in terms of the parts; a rule's place among the others stays.
+PART_RULES = [(licence, tuple(part for name in rule for part in PIECES[name])) for licence, rule in RULES]
 LONGEST = 2 * max(map(len, SENTENCES.values()))  # white space and signs may double a sentence's length
 STARTS = tuple(sorted({name.split()[0] for name in KNOWN}))
 OPENING = re.compile(rf"\W*(?:{'|'.join(STARTS)})\b", re.IGNORECASE)
@@ -94,13 +133,13 @@ def licences(text: str) -> list[str]:
             if OPENING.match(text, begin, end):
                 plain, version = normalise(text[begin:end])
                 if plain in KNOWN:
-                    found.append((KNOWN[plain], version))
+                    found.append((plain, version))
                     break
         start = end
     named, at = [], 0
     names = [name for name, _ in found]
     while at < len(found):
-        for licence, rule in RULES:
+        for licence, rule in PART_RULES:
             if tuple(names[at : at + len(rule)]) == rule:
                 version = next((v for _, v in found[at : at + len(rule)] if v), "")
                 named.append(f"{licence}-{version}" if version else licence)
