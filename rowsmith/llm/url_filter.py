@@ -59,11 +59,13 @@ def judge_templates(urls: DataFrame) -> DataFrame:
     branches = labelled.select("*", F.explode(depths).alias("depth")).withColumn("node", F.slice("template", 1, F.col("depth")))
     below = F.when(F.col("n") > 0, F.coalesce(F.get("template", F.col("depth")), F.lit("")))
     nodes = branches.groupBy("host", "node").agg(
-        F.sum("block").alias("block"), F.sum("n").alias("n"), (F.min(below) != F.max(below)).alias("general"))
+        F.sum("block").alias("block"), F.sum("n").alias("n"), (F.min(below) != F.max(below)).alias("general"),
+        (F.min(below) == "").alias("direct"))
     walk = (
         branches.select("host", "template", "depth", "node").join(nodes, ["host", "node"])
         .groupBy("host", "template")
-        .agg(F.array_sort(F.collect_list(F.struct("depth", "block", "n", F.coalesce("general", F.lit(False)).alias("general")))).alias("walk"))
+        .agg(F.array_sort(F.collect_list(F.struct(
+            "depth", "block", "n", *(F.coalesce(c, F.lit(False)).alias(c) for c in ("general", "direct"))))).alias("walk"))
     )
 
     def step(above: Column, node: Column) -> Column:
@@ -72,7 +74,9 @@ def judge_templates(urls: DataFrame) -> DataFrame:
         differs = F.abs(node["block"] - node["n"] * base) > Z * F.sqrt(node["n"] * base * (1 - base))
         own = F.when(differs, smoothed).otherwise(base)
         # What the next node starts from: this share if it holds for several branches, else what it had.
-        return F.struct(F.when(node["general"], own).otherwise(base).alias("share"), own.alias("own"))
+        # A page right at this node is judged by labels of such pages or of several branches, not of a single branch.
+        return F.struct(F.when(node["general"], own).otherwise(base).alias("share"),
+                        F.when(node["general"] | node["direct"], own).otherwise(base).alias("own"))
 
     start = F.struct(F.lit(PRIOR).alias("share"), F.lit(PRIOR).alias("own"))
     blocked = F.aggregate("walk", start, step, lambda end: end["own"])
