@@ -33,6 +33,14 @@ def _text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+# Text that is a number; a cast alone would also take NaN, Infinity and suffixes such as 1.5d.
+NUMBER_PATTERN = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
+def _number(text: Column, kind: str) -> Column:
+    return F.when(text.rlike(NUMBER_PATTERN), text).try_cast(kind)
+
+
 def decode_points(messages: DataFrame, payload_col: str = "payload", keep: list[str] | None = None) -> DataFrame:
     """Decode payloads into typed point columns plus ``event_time`` and a ``decoded`` flag.
 
@@ -51,7 +59,7 @@ def decode_points(messages: DataFrame, payload_col: str = "payload", keep: list[
     staged = staged.select(*keep, F.when(F.size("_all") == 1, F.get("_all", F.lit(0))).alias("_p"))
     decoded = F.col("_p").isNotNull()
     typed = [
-        (_text(F.col(f"_p.{name}")) if kind == "string" else F.col(f"_p.{name}").try_cast(kind)).alias(name)
+        (_text(F.col(f"_p.{name}")) if kind == "string" else _number(F.col(f"_p.{name}"), kind)).alias(name)
         for name, kind in POINT_FIELDS
     ]
     out = staged.select(*keep, decoded.alias("decoded"), *typed)

@@ -30,21 +30,22 @@ def space_tokens(text: Column) -> Column:
     return F.coalesce(F.split(text, r"\r\n|[\r\n ]", -1), F.array().cast("array<string>"))
 
 
+# Characters with case (letters, and a few signs such as Roman numerals), and those that a capital sigma
+# overlooks when it asks whether a cased character follows.
+CASED = r"\p{IsLowercase}\p{IsUppercase}\p{Lt}"
+OVERLOOKED = r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\u00B7\u0387\u2018\u2019\u2024\u2027"
+
+
 def title_case(text: Column) -> Column:
-    """Upper-case the first letter of every run of letters and lower-case the rest of the run.
+    """Title-case the first character of every run of cased characters and lower-case the rest of the run.
 
-    Other characters are kept as they are, so ``o'neil`` becomes ``O'Neil`` and
-    ``grains/cereals`` becomes ``Grains/Cereals`` (``initcap`` alone only starts words at blanks).
+    Other characters are kept as they are and end a run, so ``o'neil`` becomes ``O'Neil`` (``initcap`` alone
+    starts words at blanks only). A capital sigma within a run becomes a final one unless more of its word follows.
     """
-    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
-    cased = F.transform(
-        runs,
-        lambda run: F.when(
-            run.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substr(run, F.lit(2)))),
-        ).otherwise(run),
-    )
-    return F.when(text.isNotNull(), F.array_join(cased, ""))
+    final = F.regexp_replace(text, rf"(?<=[{CASED}])\u03A3(?![{OVERLOOKED}]*[{CASED}])", "\u03C2")
+    within = F.regexp_replace(final, rf"(?<=[{CASED}])\u03A3", "\u03C3")
+    runs = F.regexp_extract_all(within, F.lit(f"[{CASED}]+|[^{CASED}]+"), 0)
+    return F.when(text.isNotNull(), F.array_join(F.transform(runs, F.initcap), ""))
 
 
 def first_letter_key(text: Column) -> Column:

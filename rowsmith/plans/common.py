@@ -44,6 +44,13 @@ def run_database(spark: SparkSession, label: str) -> str:
     return name
 
 
+def trade_database(spark: SparkSession, name: str = "trade") -> str:
+    """The lasting database of the trade tables, created under the shared folder when absent."""
+    if not spark.catalog.databaseExists(name):
+        ensure_database(spark, name, fresh_path(spark, f"warehouse-{name}"))
+    return name
+
+
 def keep_observation(job: str, observation: Observation) -> Observation:
     OBSERVATIONS[job] = observation
     return observation

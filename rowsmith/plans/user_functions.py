@@ -97,3 +97,9 @@ def territory_udtf_rows(spark: SparkSession, root: str, prefix: str = "S") -> Da
     return spark.sql(
         "SELECT t.territoryid, w.position, w.word, w.has_prefix FROM {territories} t, LATERAL name_words(t.territoryname, :prefix) w",
         args={"prefix": prefix}, territories=territories)
+
+
+def order_value_user_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines, units sold and sales value of the whole table through the same mergeable aggregate,
+    without a key: each task passes on one partial total. An empty table gives a row of zeros."""
+    return combine(read_table(spark, root, "order_details").select("quantity", "unitprice"), [], PRODUCT_SALES)

@@ -7,6 +7,7 @@ placed under a caller-given location, so its files live on the shared file syste
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -78,3 +79,47 @@ def write_if_empty(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     ensure_table(spark, name, df.schema, fmt)
     append_rows(df, name)
     return spark.table(name)
+
+
+def ensure_partitioned_table(spark: SparkSession, name: str, schema: str, partition: str, **properties: object) -> None:
+    """Create an empty Parquet table partitioned by column ``partition`` of ``schema`` (DDL text) when absent.
+
+    Overwriting such a table replaces only the partitions that the new rows fall into.
+    """
+    noted = ", ".join(f"'{k}' = '{v}'" for k, v in {"created_by": "rowsmith", **properties}.items())
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({schema}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+              f"PARTITIONED BY (`{partition}`) TBLPROPERTIES ({noted})")
+
+
+KEY_BUCKET = "key_bucket"  # partition of a keyed table, a hash of the row's key
+
+
+def ensure_keyed_table(spark: SparkSession, name: str, schema: str, buckets: int = 64) -> None:
+    """Create a table for ``upsert`` when absent. More ``buckets`` make small updates of a large table cheaper."""
+    ensure_partitioned_table(spark, name, f"{schema}, {KEY_BUCKET} INT", KEY_BUCKET, buckets=buckets)
+
+
+def upsert(rows: DataFrame, name: str, key: str) -> None:
+    """Put ``rows``, one per ``key``, into the keyed table ``name``; they replace rows with the same key.
+
+    Only buckets that ``rows`` fall into are read and written again. All of them are written before the
+    first one is replaced, so a run that fails while writing leaves the table as it was. ``rows`` is read
+    several times and should be stored; a null key is a key.
+    """
+    spark = rows.sparkSession
+    table = spark.table(name)
+    buckets = int(spark.sql(f"SHOW TBLPROPERTIES {quote(name)} ('buckets')").first()["value"])
+    placed = rows.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).select(table.columns)
+    touched = [row[0] for row in placed.select(KEY_BUCKET).distinct().collect()]
+    known = rows.select(F.col(key).alias("_key"))
+    kept = table.where(F.col(KEY_BUCKET).isin(touched)).join(known, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+    kept.union(placed).repartition(KEY_BUCKET).write.insertInto(name, overwrite=True)
+
+
+def store_bucketed(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` as table ``name``, replaced if it exists, in ``buckets`` files by a hash of ``key``.
+
+    Joins and groupings of such tables on ``key`` need no shuffle if they have the same number of buckets.
+    """
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).mode("overwrite").saveAsTable(name)
+    return df.sparkSession.table(name)
