@@ -61,3 +61,27 @@ def distinct_count_estimate(
     )
     joined = approx.join(exact, on=keys, how="left")
     return joined.select(*keys, F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias(out))
+
+
+def most_frequent(values: DataFrame, column: str, n: int, buckets: int = 65_536) -> DataFrame:
+    """The ``n`` most frequent values of ``column`` with their exact ``count``, ties by value; null counts as a value.
+
+    Values are first counted together by hash: no value is more frequent than its bucket. Only values in
+    buckets that reach a level near the ``n``-th best one are then counted one by one. If the ``n``-th count lies
+    below that level, its own count is the next level, which leaves nothing out. So what is shuffled is
+    bounded by the buckets and a few frequent values, while ``values`` is read two or three times.
+    """
+    bucket = F.pmod(F.xxhash64(column), F.lit(buckets))
+    totals = values.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("total")).collect()  # at most ``buckets`` rows
+    highest = sorted((row.total for row in totals), reverse=True)
+    level = highest[min(n, len(highest)) - 1] // 2 if highest else 0
+    while True:
+        likely = [row.bucket for row in totals if row.total >= level]
+        names = values.sparkSession.createDataFrame([(b,) for b in likely], "_bucket BIGINT")
+        counted = values.join(F.broadcast(names), bucket == F.col("_bucket"), "left_semi") if len(likely) < len(totals) else values
+        best = counted.groupBy(column).agg(F.count("*").alias("count")).orderBy(F.desc("count"), column).limit(n)
+        found = best.collect()
+        least = found[-1]["count"] if len(found) == n else 0
+        if least >= level or len(likely) == len(totals):
+            return values.sparkSession.createDataFrame(found, best.schema)
+        level = least

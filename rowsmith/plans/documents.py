@@ -8,11 +8,11 @@ lines are derived from that copy, which is what the job returns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.text import letter_tokens, space_tokens, word_tokens
-from rowsmith.operators.aggregates import token_counts, with_count_line
+from rowsmith.operators.aggregates import most_frequent, token_counts, with_count_line
 from rowsmith.plans.common import computed_once, output_path
 from rowsmith.sources import files
 from rowsmith.sources.tables import read_table
@@ -40,6 +40,4 @@ def document_letter_word_count(spark: SparkSession, root: str, out: str | None =
 def document_top_words(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` most frequent space-separated tokens over all lines, empty tokens included."""
     docs = read_table(spark, root, "documents").select("text")
-    counts = token_counts(docs, space_tokens(F.col("text")), "token")
-    order: list[Column] = [F.col("count").desc(), F.col("token")]
-    return counts.orderBy(*order).limit(n)
+    return most_frequent(docs.select(F.explode(space_tokens(F.col("text"))).alias("token")), "token", n)

@@ -182,6 +182,9 @@ def not_yet_written(rows: DataFrame, written: DataFrame, keys: list[str]) -> Dat
 
 # Partition column of tables written by micro-batches: the id of the batch that wrote the rows.
 BATCH_COLUMN = "batch_id"
+# Batch id of the rows written when a bounded input ends: what is still open then. They are
+# provisional: the next run clears them, and the stream writes those rows once they are settled.
+FINAL_BATCH = -1
 
 
 def ensure_batch_table(spark: SparkSession, table: str, schema: str) -> None:

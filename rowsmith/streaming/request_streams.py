@@ -14,16 +14,12 @@ from pyspark.sql import functions as F
 from rowsmith.plans.common import output_path, run_database
 from rowsmith.session import ensure_checkpoint_dir
 from rowsmith.streaming.common import (
-    BATCH_COLUMN, batch_source, ensure_batch_table, first_copies, launch, not_yet_written, open_windows,
+    BATCH_COLUMN, FINAL_BATCH, batch_source, ensure_batch_table, first_copies, launch, not_yet_written, open_windows,
     overwrite_batch, refuse_if_filled, since, state_partitions, stream_source,
 )
 
 WINDOW = "2 minutes"
 MAX_DELAY = "2 hours"
-# Batch id of the rows written when a bounded input ends: the windows still open then. They are
-# provisional: the next run clears them, and the stream writes those windows once they close.
-FINAL_BATCH = -1
-
 USER_WINDOW_SCHEMA = "user_id STRING, request_cnt BIGINT, window_start TIMESTAMP"
 ERROR_WINDOW_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, total BIGINT, errors BIGINT"
 

@@ -1,19 +1,22 @@
-"""Streaming jobs over taxi-point messages: decoding with quarantine, and status totals per
-15-second window published as JSON messages."""
+"""Streaming jobs over taxi-point messages: decoding with quarantine, status totals per 15-second
+window published as JSON messages, and the end of each ride."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rowsmith.functions.payloads import POINT_FIELDS, decode_points
 from rowsmith.functions.records import utc_text
 from rowsmith.plans.common import output_path, run_database
 from rowsmith.streaming.common import (
-    BATCH_COLUMN, batch_source, ensure_batch_table, first_copies, launch, mark_closed, not_yet_written, open_windows,
-    overwrite_batch, refuse_if_closed, since, state_partitions, stream_source,
+    BATCH_COLUMN, FINAL_BATCH, batch_source, ensure_batch_table, first_copies, launch, mark_closed, not_yet_written, open_windows,
+    overwrite_batch, refuse_if_closed, refuse_if_filled, since, state_partitions, stream_source,
 )
 
 WINDOW = "15 seconds"
@@ -143,3 +146,88 @@ def ride_status_totals_stream(spark: SparkSession, root: str, out: str | None =
         mark_closed(spark, out, folder)
         return published.unionByName(read_messages(spark, f"{out}/{folder}"))
     return published
+
+
+RIDE_END_SCHEMA = "ride_id STRING, outcome STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, messages BIGINT"
+GAP = "10 minutes"
+# How far messages of one source may be out of publish order, and how late a message may reach the stream.
+ARRIVAL_SLACK = "1 minute"
+
+# What is remembered of a ride: times in microseconds, the ids of the messages at the latest time (a copy of a
+# message has its time), and whether the ride has ended.
+RIDE_STATE = "first_seen BIGINT, last_seen BIGINT, messages BIGINT, latest ARRAY<BIGINT>, ended BOOLEAN"
+RIDE_END = "ride_id STRING, outcome STRING, first_seen BIGINT, last_seen BIGINT, messages BIGINT"
+
+
+def _follow_ride(gap: int):
+    """Function of a ride's new messages and its state that returns the ride when it ends.
+
+    ``gap`` is in microseconds. A timer reports the ride when the stream's clock has passed the gap and no
+    message came; a message after the gap does so too, so the result doesn't depend on the batches.
+    """
+    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = sorted(row for frame in frames for row in zip(frame["at"], frame["message_id"], frame["ride_status"]))
+        if key[0] is None:  # the clock's own rows
+            return
+        first, last, messages, latest, ended = state.get if state.exists else (None, None, 0, [], False)
+        outcome = "lost" if state.hasTimedOut and not ended else None
+        for at, message, status in new:
+            if ended or outcome or last is not None and (at < last or at == last and message in latest):
+                continue
+            if last is not None and at - last > gap:
+                outcome = "lost"
+                continue
+            first, latest = at if first is None else first, [*latest, message] if at == last else [message]
+            last, messages = at, messages + 1
+            outcome = "dropoff" if status == "dropoff" else None
+        ended = bool(ended or outcome)
+        state.update((int(first), int(last), int(messages), [] if ended else [int(m) for m in latest], ended))
+        if outcome:
+            yield pd.DataFrame([(key[0], outcome, first, last, messages)], columns=["ride_id", "outcome", "first_seen", "last_seen", "messages"])
+        if not ended:
+            state.setTimeoutTimestamp(max((last + gap) // 1000, state.getCurrentWatermarkMs() + 1))
+
+    return follow
+
+
+def _as_ride_ends(rows: DataFrame) -> DataFrame:
+    return rows.select("ride_id", "outcome", F.timestamp_micros("first_seen").alias("first_seen"),
+                       F.timestamp_micros("last_seen").alias("last_seen"), "messages")
+
+
+def ride_ends_stream(spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None, gap: str = GAP,
+                     slack: str = ARRIVAL_SLACK, final: bool = True, files_per_batch: int | None = None, every: str | None = None,
+                     source: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+    """Write each taxi ride once to ``table`` when it ends: by its dropoff, or as lost after a silence of over ``gap``.
+
+    All times are publish times. Messages after a ride's end are ignored, for which the state keeps one small
+    row per ride. With ``every`` the query keeps running, and a clock moves time on when no taxi sends
+    anything; otherwise ``final=True`` also reports the rides that are open when the input ends, as lost, until
+    a later run sees more of them. Returns the table.
+    """
+    table = table or f"{run_database(spark, 'rides')}.ride_ends"
+    checkpoint = checkpoint or output_path(spark, "ride_ends_checkpoint", None)
+    ensure_batch_table(spark, table, RIDE_END_SCHEMA)
+    overwrite_batch(spark.createDataFrame([], RIDE_END_SCHEMA), table, FINAL_BATCH)
+    refuse_if_filled(spark, table, checkpoint)
+    messages = source if source is not None else stream_source(spark, root, "ride_messages", files_per_batch)
+    points = decode_points(messages, keep=["message_id", "publish_time"]).where("ride_id IS NOT NULL") \
+        .select("ride_id", "ride_status", "message_id", "publish_time")
+    if every:
+        clock = spark.readStream.format("rate").load()
+        points = points.union(clock.select(F.lit(None).cast("string"), F.lit(None).cast("string"), "value", "timestamp"))
+    timed = points.withWatermark("publish_time", slack).withColumn("at", F.unix_micros("publish_time"))
+    length = spark.sql(f"SELECT unix_micros(timestamp_seconds(0) + INTERVAL {gap})").first()[0]
+    ends = timed.groupBy("ride_id").applyInPandasWithState(
+        _follow_ride(length), RIDE_END, RIDE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overwrite_batch(_as_ride_ends(batch), table, batch_id)
+
+    with state_partitions(spark, partitions):
+        launch(ends.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), every)
+    if final and not every:
+        state = spark.read.format("statestore").load(checkpoint)
+        still_open = state.select("key.ride_id", "value.groupState.*").where("NOT ended").withColumn("outcome", F.lit("lost"))
+        overwrite_batch(_as_ride_ends(still_open), table, FINAL_BATCH)
+    return spark.table(table).drop(BATCH_COLUMN)

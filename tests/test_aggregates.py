@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from rowsmith.functions.text import word_tokens
-from rowsmith.operators.aggregates import distinct_count_estimate, inventory, token_counts, with_count_line
+from rowsmith.operators.aggregates import distinct_count_estimate, inventory, most_frequent, token_counts, with_count_line
 from rowsmith.operators.audit import orphan_keys, primary_key_violations
 
 
@@ -47,3 +51,13 @@ def test_orphan_keys_ignore_null_children(spark):
     parent = spark.createDataFrame([(1,), (2,)], "id BIGINT")
     rows = [r.asDict() for r in orphan_keys(child, "k", parent, "id", "c->p").collect()]
     assert rows == [{"relation": "c->p", "key_value": "3", "orphan_rows": 2}]
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 65_536])
+def test_most_frequent_equals_a_full_count(spark, buckets):
+    rng = random.Random(buckets)
+    for words, size in ((3, 0), (3, 50), (400, 400), (5000, 9000)):
+        values = [rng.choice([None, "", *(f"w{i}" for i in range(words))]) if rng.random() < 0.7 else f"w{int(words * rng.random() ** 4)}" for _ in range(size)]
+        want = sorted(Counter(values).items(), key=lambda x: (-x[1], x[0] is not None, x[0]))[:10]
+        frame = spark.createDataFrame([(v,) for v in values], "word STRING")
+        assert [tuple(r) for r in most_frequent(frame, "word", 10, buckets).collect()] == want

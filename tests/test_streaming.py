@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
+import time
 import uuid
 
 import pyarrow as pa
@@ -226,3 +228,61 @@ def test_dedup_stream_takes_another_source(spark):
     source = spark.readStream.schema(SCHEMAS["requests"]).option("maxFilesPerTrigger", 2).parquet(folder)
     got = request_streams.request_dedup_stream(spark, "unused", f"{_table(spark)}.once", source=source)
     assert sorted(r["message_id"] for r in got.collect()) == [1, 2, 3, 4, 5, 6, 7, 8]
+
+
+def _ends_of(files, gap_minutes=10):
+    """(ride, outcome, first, last, messages) of each ride, followed message by message."""
+    rides = {}
+    for message, at, payload in sorted({row for rows in files for row in rows}, key=lambda r: (r[1], r[0])):
+        try:
+            point = json.loads(payload)
+        except ValueError:
+            continue
+        if not isinstance(point, dict) or not isinstance(point.get("ride_id"), str):
+            continue
+        ride = rides.setdefault(point["ride_id"], ["lost", at, at, 0, False])
+        ride[4] |= at - ride[2] > dt.timedelta(minutes=gap_minutes)
+        if not ride[4]:
+            ride[2:4] = at, ride[3] + 1
+            if point["ride_status"] == "dropoff":
+                ride[0], ride[4] = "dropoff", True
+    return sorted((k, v[0], v[1].replace(tzinfo=None), v[2].replace(tzinfo=None), v[3]) for k, v in rides.items())
+
+
+def _made_up_rides(seed, rides=25):
+    """Made-up taxi messages in publish order, some of them delivered twice, cut into files."""
+    rng, rows = random.Random(seed), []
+    for ride in range(rides):
+        minute = rng.randrange(120)
+        for i in range(rng.randrange(1, 9)):
+            status = rng.choice(["enroute"] * 6 + ["dropoff", "Dropoff"])
+            rows += [(len(rows) * 2, _at(minute), _point(f"r{ride}", i, "2024-03-04T10:00:00Z", status))] * rng.choice([1, 1, 1, 2])
+            minute += rng.choice([0, 0.5, 3, 10, 10.001, 25])
+    rows.sort(key=lambda r: r[1])
+    cuts = sorted(rng.sample(range(1, len(rows)), 5))
+    return [rows[a:b] for a, b in zip([0, *cuts], [*cuts, len(rows)])]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_rides_end_once_whatever_the_batches(spark, seed):
+    folder, files = _local(fresh_path(spark, "rides-stream")), _made_up_rides(seed)
+    table, checkpoint = f"{_table(spark)}.ends", fresh_path(spark, "ends-checkpoint")
+    for upto in (2, 3, len(files)):  # stops and resumes, each time with more input
+        _write_files(folder, "ride_messages", files[:upto], RIDE_SCHEMA)
+        got = ride_streams.ride_ends_stream(spark, folder, table, checkpoint, files_per_batch=1, partitions=2)
+        assert sorted(map(tuple, got.collect())) == _ends_of(files[:upto])
+
+
+def test_lost_rides_are_reported_when_all_taxis_are_silent(spark):
+    folder, table = _local(fresh_path(spark, "rides-stream")), f"{_table(spark)}.ends"
+    now = dt.datetime.now(dt.timezone.utc)
+    _write_files(folder, "ride_messages", [[(1, now, _point("r1", 0, "2024-03-04T10:00:00Z", "pickup"))]], RIDE_SCHEMA)
+    ride_streams.ride_ends_stream(spark, folder, table, gap="1 second", slack="1 second", every="1 second", partitions=2)
+    try:
+        deadline = time.monotonic() + 120
+        while spark.table(table).isEmpty() and time.monotonic() < deadline:
+            time.sleep(2)
+        assert [(r.ride_id, r.outcome, r.messages) for r in spark.table(table).collect()] == [("r1", "lost", 1)]
+    finally:
+        for query in spark.streams.active:
+            query.stop()
