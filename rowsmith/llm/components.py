@@ -1,8 +1,8 @@
-"""Connected components of a graph given as an edge table."""
+"""Stored intermediate tables, column names that clash with none, and connected components of an edge table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.session import fresh_path
@@ -17,6 +17,37 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables in a shared folder of their own, to be dropped together when they have been used."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self.spark, self.folder, self.tables = spark, fresh_path(spark, label), 0
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """``frame`` written to the folder and read again."""
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        frame.write.parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(path)
+
+    def drop(self) -> None:
+        """Delete the tables; nothing may read them later."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def free_names(frame: DataFrame, *names: str) -> list[str]:
+    """``names``, with underscores added until ``frame`` has no such column."""
+    taken = {column.lower() for column in frame.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        found.append(name)
+    return found
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its lowest node) for every node of ``edges`` with columns ``a`` and ``b``.
 

@@ -2,8 +2,8 @@
 
 The items' word n-grams form a hash table that every worker holds. A document is scanned by its word
 windows: only runs of words that the items know can match, their hashes are looked up, and each hit
-is verified word by word. Items that exceed ``BLOCK_CHARS`` characters are split into several tables,
-each applied in turn, so what a worker holds at a time stays bounded.
+is verified word by word. Items that exceed ``BLOCK_CHARS`` characters are split into several tables. Each
+one scans the documents in a job of its own, so what a worker holds at a time stays bounded.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.llm.components import free_names, stored
 from rowsmith.sources.tables import read_table
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")  # on UTF-8 bytes: ASCII digits and letters, and all beyond ASCII
@@ -34,9 +35,9 @@ def words(text: str) -> list[bytes]:
 class WindowTable:
     """Hashed word windows of benchmark items: ``size`` words each, or all words of a shorter item."""
 
-    def __init__(self, items: list[tuple[str, str]], size: int) -> None:
+    def __init__(self, items: list[tuple[str | None, str]], size: int) -> None:
         self.codes: dict[bytes, int] = {}
-        self.windows: dict[int, dict[tuple[int, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
+        self.windows: dict[int, dict[tuple[int, ...], set[str | None]]] = defaultdict(lambda: defaultdict(set))
         for item, text in items:
             coded = [self.codes.setdefault(w, len(self.codes) + 1) for w in words(text)]
             length = min(size, len(coded))
@@ -71,7 +72,7 @@ class WindowTable:
                     items |= matched
                     hit[start] += 1
                     hit[start + length] -= 1
-        return len(found), np.flatnonzero(np.cumsum(hit)).tolist(), sorted(items)
+        return len(found), np.flatnonzero(np.cumsum(hit)).tolist(), sorted(items - {None})
 
 
 def cut_words(text: str, positions: np.ndarray) -> str:
@@ -112,18 +113,24 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 10, into: str = "f
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null").distinct()
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = max(1, -(-chars // block_chars))
-    found = []
-    for block in range(blocks):
+
+    def scanner(block: int):
         part = items if blocks == 1 else items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        table = WindowTable([(r.item_id or "", r.text) for r in part.toLocalIterator()], size)
-        docs = docs.withColumn(f"_block{block}", _scanner(docs.sparkSession, table)("text"))
-        found.append(f"_block{block}")
-    merged = F.struct(
-        F.col(f"{found[0]}.n_words").alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.array(*(f"{b}.hit_words" for b in found))))).alias("hit_words"),
-        F.array_remove(F.array_sort(F.array_distinct(F.flatten(F.array(*(f"{b}.items" for b in found))))), "").alias("items"),
-    )
-    return docs.withColumn(into, merged).drop(*found)
+        return _scanner(docs.sparkSession, WindowTable([(r.item_id, r.text) for r in part.toLocalIterator()], size))
+
+    if blocks == 1:
+        return docs.withColumn(into, scanner(0)("text"))
+    row, number, hits = free_names(docs, "row", "row_number", "hits")
+    docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    texts = docs.select(F.col(row).alias(number), "text")
+    found = None
+    for block in range(blocks):
+        own = stored(texts.select(number, scanner(block)("text").alias(hits)), "hits")
+        found = own if found is None else found.union(own.where(F.size(f"{hits}.hit_words") > 0))
+    every = lambda field: F.array_sort(F.array_distinct(F.flatten(F.collect_list(f"{hits}.{field}")))).alias(field)
+    merged = found.groupBy(number).agg(F.max(f"{hits}.n_words").alias("n_words"), every("hit_words"), every("items"))
+    merged = merged.select(number, F.struct("n_words", "hit_words", "items").alias(hits))
+    return docs.join(merged, F.col(row) == F.col(number)).withColumn(into, F.col(hits)).drop(row, number, *({hits} - {into}))
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, size: int = 10, drop_share: float = 0.5) -> DataFrame:
@@ -136,11 +143,12 @@ def decontaminate(docs: DataFrame, items: DataFrame, size: int = 10, drop_share:
     def cut(texts: pd.Series, hits: pd.Series) -> pd.Series:
         return pd.Series([None if t is None else cut_words(t, h) for t, h in zip(texts, hits)], dtype=object)
 
-    found = find_items(docs, items, size, "_found")
-    n_hit = F.size("_found.hit_words")
-    kept = found.where(n_hit <= drop_share * F.col("_found.n_words"))
+    (into,) = free_names(docs, "found")
+    found = find_items(docs, items, size, into)
+    n_hit = F.size(f"{into}.hit_words")
+    kept = found.where(n_hit <= drop_share * F.col(f"{into}.n_words"))
     hit_text = F.when(n_hit > 0, F.col("text"))  # only these texts go to the cutting function
-    return kept.withColumn("text", F.coalesce(cut(hit_text, "_found.hit_words"), "text")).select(*docs.columns)
+    return kept.withColumn("text", F.coalesce(cut(hit_text, f"{into}.hit_words"), "text")).select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

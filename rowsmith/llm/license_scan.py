@@ -96,6 +96,7 @@ RULES = [
 ]
 
 SENTENCE_END = re.compile(r"[.!?:;]+(?=\s|$)|\n\s*\n|(?<=[.!?:;])\n")
+GAP = re.compile(r"[^0-9A-Za-z.!?:;\n]{2,}")  # white space and signs between words
 LINE_END = re.compile(r"\n")
 NOT_WORDS = re.compile(r"[^0-9a-z.]+|\.(?!\d)")
 VERSION = re.compile(r"\b\d+(?:\.\d+)*\b")
@@ -118,14 +119,14 @@ PIECES = {name: pieces(text) for name, text in SENTENCES.items()}
 KNOWN = {part for parts in PIECES.values() for part in parts}
 # Rules in terms of the parts; a rule's place among the others stays.
 PART_RULES = [(licence, tuple(part for name in rule for part in PIECES[name])) for licence, rule in RULES]
-LONGEST = 2 * max(map(len, SENTENCES.values()))  # white space and signs may double a sentence's length
+LONGEST = 3 * max(map(len, SENTENCES.values()))  # a gap takes three characters at most: a blank, a line's end, a blank
 STARTS = tuple(sorted({name.split()[0] for name in KNOWN}))
 OPENING = re.compile(rf"\W*(?:{'|'.join(STARTS)})\b", re.IGNORECASE)
 
 
 def licences(text: str) -> list[str]:
     """Licences of a text in order of appearance, each with its version if it states one."""
-    found, start = [], 0
+    found, start, text = [], 0, GAP.sub(" ", text)
     for end in [*(m.end() for m in SENTENCE_END.finditer(text)), len(text)]:
         # A sentence may also start at a line's start, after prose that has no final stop.
         near = max(start, end - LONGEST)

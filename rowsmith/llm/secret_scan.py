@@ -16,6 +16,7 @@ from re import _constants as kind, _parser as parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.llm.components import free_names
 from rowsmith.sources.tables import read_table
 
 
@@ -111,13 +112,13 @@ def postings(docs: DataFrame, grams: list[str], key: list[str]) -> DataFrame:
     return docs.select(*key, F.explode(held).alias("gram"))
 
 
-def candidates(index: DataFrame, asked: dict[str, Alternatives], key: list[str]) -> DataFrame:
-    """Per document that fits a trigram query: ``rules``, the names of the rules to try on it."""
+def candidates(index: DataFrame, asked: dict[str, Alternatives], key: list[str], into: str = "rules") -> DataFrame:
+    """Per document that fits a trigram query: its ``key`` and an array of the names of the rules to try on it."""
     sets = [(name, n, gram, len(grams)) for name, found in sorted(asked.items())
             for n, grams in enumerate(sorted(found, key=sorted)) for gram in sorted(grams)]
     table = index.sparkSession.createDataFrame(sets, "rule string, alternative int, gram string, size int")
     met = index.distinct().join(F.broadcast(table), "gram").groupBy(*key, "rule", "alternative", "size").count()
-    return met.where("count = size").groupBy(*key).agg(F.collect_set("rule").alias("rules"))
+    return met.where("count = size").groupBy(*key).agg(F.collect_set("rule").alias(into))
 
 
 def spans(text: Column, rule: Rule) -> Column:
@@ -146,24 +147,25 @@ def find_secrets(docs: DataFrame, rules: list[Rule] = RULES, into: str = "secret
     ``into`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    key = ["_id", "_text"]
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "_text": F.xxhash64(text)})
+    *key, tried = free_names(docs, "id_key", "text_key", "tried")
+    keyed = docs.withColumns({key[0]: F.coalesce(F.col("doc_id").cast("string"), F.lit("")), key[1]: F.xxhash64(text)})
     asked = queries(rules)
     if asked:
         grams = sorted({g for sets in asked.values() for s in sets for g in s})
-        keyed = keyed.join(candidates(postings(keyed, grams, key), asked, key), key, "left")
+        keyed = keyed.join(candidates(postings(keyed, grams, key), asked, key, tried), key, "left")
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     found = []
     for rank, rule in enumerate(rules):
         kind_columns = F.lit(rank).alias("rank"), F.lit(rule.name).alias("kind")
         named = F.transform(spans(text, rule), lambda s: F.struct(s["start"].alias("start"), kind_columns[0], s["end"].alias("end"), kind_columns[1]))
-        found.append(F.when(F.array_contains("rules", rule.name), named).otherwise(none) if rule.name in asked else named)
-    return keyed.withColumn(into, F.sort_array(F.concat(*found))).drop("_id", "_text", "rules")
+        found.append(F.when(F.array_contains(tried, rule.name), named).otherwise(none) if rule.name in asked else named)
+    return keyed.withColumn(into, F.sort_array(F.concat(*found))).drop(*key, tried)
 
 
 def redact(docs: DataFrame, rules: list[Rule] = RULES, mask: str = "[secret]") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mask``; all rows and columns stay."""
-    found = find_secrets(docs, rules, "_secrets")
+    (secrets,) = free_names(docs, "secrets")
+    found = find_secrets(docs, rules, secrets)
 
     def add(done: Column, span: Column) -> Column:
         # An overlapping span only extends the part that is masked.
@@ -172,8 +174,8 @@ def redact(docs: DataFrame, rules: list[Rule] = RULES, mask: str = "[secret]") -
                         F.when(span["start"] >= done["at"], more).otherwise(done["text"]).alias("text"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate("_secrets", start, add, lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("_secrets") > 0, masked).otherwise(F.col("text"))).select(*docs.columns)
+    masked = F.aggregate(secrets, start, add, lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
+    return found.withColumn("text", F.when(F.size(secrets) > 0, masked).otherwise(F.col("text"))).select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

@@ -68,9 +68,6 @@ class PieceCodec:
         self.byte_ids, self.begin, self.end, self.remember = byte_ids, begin, end, remember
         self._ready = False
 
-    # The codec whose lookup structures this process holds; a worker that outlives a job frees those of the last one.
-    _latest: PieceCodec | None = None
-
     @classmethod
     def from_file(cls, path: str) -> PieceCodec:
         """Read the vocabulary of a model file; refuse models this encoder would not reproduce."""
@@ -97,9 +94,6 @@ class PieceCodec:
         return shared
 
     def _build(self) -> None:
-        if PieceCodec._latest not in (None, self):
-            PieceCodec._latest.__dict__ = PieceCodec._latest.__getstate__()
-        PieceCodec._latest = self
         normal = range(self.first_normal, len(self.pieces))
         self._score = {self.pieces[i]: self.scores[i] for i in normal}
         self._automaton = ahocorasick.Automaton()
@@ -108,16 +102,24 @@ class PieceCodec:
         self._automaton.make_automaton()
         self._cut = all(len(CHUNK.findall(p)) == 1 for p in self._score)
         self._packed = [np.uint32(i).astype("<u4").tobytes() for i in range(len(self.pieces))]
-        self._bytes = [p.replace(SPACE, " ").encode() for p in self.pieces]
-        self._bytes[: self.first_normal] = [b""] * self.first_normal
-        self._bytes[0] = " ⁇ ".encode()  # how the unknown token reads
-        for value, i in self.byte_ids.items():
-            self._bytes[i] = bytes([value])
         self._pairs: dict[int, bool] = {}
         self._sizes = [len(p) for p in self.pieces]
         self._chunks = Remembered(self.encode_chunk, self.remember)
         self._ready = True
 
+    def release(self) -> None:
+        """Free the lookup structures; they are built again on the next use."""
+        self.__dict__ = self.__getstate__()
+
+    def _token_bytes(self) -> list[bytes]:
+        """What each token decodes to."""
+        found = [p.replace(SPACE, " ").encode() for p in self.pieces]
+        found[: self.first_normal] = [b""] * self.first_normal
+        found[0] = " ⁇ ".encode()  # how the unknown token reads
+        for value, i in self.byte_ids.items():
+            found[i] = bytes([value])
+        return found
+
     def _text(self, token: int) -> str:
         """A token's text; a character outside the vocabulary stands as minus its code point."""
         return self.pieces[token] if token >= 0 else chr(-token)
@@ -181,8 +183,8 @@ class PieceCodec:
 
     def decode(self, ids: bytes) -> str:
         """Text of packed ids. Control ids read as nothing, and each byte that is no UTF-8 as U+FFFD."""
-        if not self._ready:
-            self._build()
+        if "_bytes" not in self.__dict__:
+            self._bytes = self._token_bytes()
         raw = b"".join(map(self._bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
         text = raw.decode("utf-8", "rowsmith.mark_bytes")
         return text[1:] if text.startswith(" ") else text  # the space every encoded text starts with
@@ -193,9 +195,13 @@ def _per_row(spark: SparkSession, codec: PieceCodec, method: str, kind: str):
 
     @F.pandas_udf(kind)
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        call = getattr(shared.value, method)
-        for values in batches:
-            yield pd.Series([None if v is None else call(v) for v in values], dtype=object)
+        codec = shared.value
+        try:
+            for values in batches:
+                call = getattr(codec, method)
+                yield pd.Series([None if v is None else call(v) for v in values], dtype=object)
+        finally:
+            codec.release()  # the worker may live on for other tasks
 
     return apply.asNondeterministic()  # so that the optimizer never runs it twice for one row
 

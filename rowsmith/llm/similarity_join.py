@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm.components import components, stored
+from rowsmith.llm.components import Scratch, components, free_names, stored
 from rowsmith.sources.tables import read_table
 
 WORDS = 5  # in an n-gram
@@ -174,7 +174,7 @@ def _compare_buckets(members: DataFrame, similarity: float) -> DataFrame:
     return members.mapInArrow(links, "a long, b long, n long")
 
 
-def _buckets(sets: DataFrame, runs: range, largest: int) -> tuple[DataFrame, DataFrame | None]:
+def _buckets(sets: DataFrame, runs: range, largest: int, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
     """``set_key``, ``run``, ``bucket`` and its ``count`` for sets that have company in a run.
 
     ``sets`` has the ``paths`` of each set, one after the other. Only buckets of whole paths hold more than
@@ -186,7 +186,7 @@ def _buckets(sets: DataFrame, runs: range, largest: int) -> tuple[DataFrame, Dat
     for level in range(DEPTH):
         left = left.withColumn("bucket", F.get("path", F.lit(level)))
         sizes = left.groupBy("bucket").count().where("count > 1")
-        left = stored(left.join(sizes, "bucket"), "buckets")  # a set alone in its bucket has nothing to meet there
+        left = scratch.store(left.join(sizes, "bucket"))  # a set alone in its bucket has nothing to meet there
         done = left.where((F.col("count") <= largest) | F.lit(level == DEPTH - 1)).select("set_key", "run", "bucket", "count")
         found = found.union(done) if found else done
         left = left.where(F.col("count") > largest).drop("count")
@@ -239,17 +239,21 @@ def similar_classes(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     rows = _sets(docs.select("doc_id", "text"), words, runs)
     rows = stored(rows.select("doc_id", F.xxhash64("text").alias("text_key"), F.monotonically_increasing_id().alias("row"), "_set.*"), "sets")
     firsts = rows.where("set_key is not null").groupBy("set_key").agg(F.min("row").alias("row"), F.min("doc_id").alias("low_id"))
-    buckets, deep = _buckets(rows.select("row", "paths").join(firsts, "row").select("set_key", "paths"), range(runs), largest)
+    levels, meetings = Scratch(docs.sparkSession, "levels"), Scratch(docs.sparkSession, "meetings")
+    buckets, deep = _buckets(rows.select("row", "paths").join(firsts, "row").select("set_key", "paths"), range(runs), largest, levels)
     if deep and most_runs > runs:
-        often = stored(rows.select("row", "grams").join(firsts.join(deep, "set_key", "left_semi"), "row")
-                       .select("set_key", _more_paths(range(runs, most_runs))("grams").alias("paths")), "paths")
-        buckets = buckets.union(_buckets(often, range(runs, most_runs), largest)[0])
+        often = levels.store(rows.select("row", "grams").join(firsts.join(deep, "set_key", "left_semi"), "row")
+                             .select("set_key", _more_paths(range(runs, most_runs))("grams").alias("paths")))
+        buckets = buckets.union(_buckets(often, range(runs, most_runs), largest, levels)[0])
         runs = most_runs
     buckets = _with_earlier(buckets, runs)
-    placed = _dealt(stored(buckets.join(firsts.select("set_key", "row"), "set_key"), "placed"), largest)
-    members = rows.select("row", "grams", "sketch").join(placed, "row")  # only sets with company are moved on
+    placed = _dealt(meetings.store(buckets.join(firsts.select("set_key", "row"), "set_key")), largest)
+    levels.drop()
+    # Only sets with company are moved on. They grow with the documents, so this is a merge join at any size.
+    members = rows.select("row", "grams", "sketch").join(placed.hint("merge"), "row")
     links = _compare_buckets(members.repartition("bucket").sortWithinPartitions("bucket", "set_key"), similarity)
     links = stored(links, "links")
+    meetings.drop()
     counts = links.groupBy(F.col("a").alias("set_key")).agg(F.sum("n").alias("n_links"))
     joined = firsts.join(counts, "set_key", "left").join(components(links.select("a", "b")).withColumnRenamed("node", "set_key"), "set_key", "left")
     joined = joined.withColumn("class_key", F.coalesce("component", "set_key"))
@@ -269,9 +273,10 @@ def drop_similar(docs: DataFrame, **options) -> DataFrame:
     kept = rows.groupBy(group.alias("group")).agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
     # Keys without nulls, so that the join and the removal of repeated rows share one shuffle.
     id_key = lambda column: F.coalesce(F.col(column).cast("string"), F.lit(""))
-    kept = kept.select(id_key("first.doc_id").alias("_id_key"), F.col("first.text_key").alias("_text_key"))
-    keyed = docs.withColumns({"_id_key": id_key("doc_id"), "_text_key": F.xxhash64("text")})
-    return keyed.join(kept, ["_id_key", "_text_key"], "left_semi").dropDuplicates(["_id_key", "_text_key"]).select(*docs.columns)
+    keys = free_names(docs, "id_key", "text_key")
+    kept = kept.select(id_key("first.doc_id").alias(keys[0]), F.col("first.text_key").alias(keys[1]))
+    keyed = docs.withColumns({keys[0]: id_key("doc_id"), keys[1]: F.xxhash64("text")})
+    return keyed.join(kept, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

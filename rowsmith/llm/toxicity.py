@@ -64,8 +64,8 @@ class ToxicityModel:
 def fit(sample: DataFrame) -> ToxicityModel:
     """Scores of telling tokens from rows of ``text`` and ``label`` (1: toxic).
 
-    A token counts once per text and identical texts count once, so repeats do not pose as evidence.
-    Without labelled rows of both kinds the model is empty.
+    A token counts once per text and identical texts count once, so repeats do not pose as evidence. The
+    model keeps the ``MODEL_TOKENS`` most telling tokens; a text is scored by all of its words. Without labelled rows of both kinds the model is empty.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0)))
     stems = [F.transform(words, lambda w, k=k: F.substring(w, 1, k)) for k in range(SHORTEST_STEM, LONGEST_STEM + 1)]
@@ -95,7 +95,7 @@ def segments(scores: np.ndarray, places: np.ndarray, drift: float = DRIFT) -> li
     The sequence has ``scores`` at ``places`` and ``drift`` everywhere else. A segment is maximal if
     no part of it and nothing around it scores higher; segments do not overlap.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum up to the last
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, sum before, sum up to the last, link
     total, at = 0.0, -1
     for place, score in zip(places.tolist(), scores.tolist()):
         total += drift * (place - at - 1)
@@ -103,18 +103,19 @@ def segments(scores: np.ndarray, places: np.ndarray, drift: float = DRIFT) -> li
         before, total = total, total + score
         if score <= 0:
             continue
-        first, left = place, before
-        while found:
+        first, left, j = place, before, len(found) - 1
+        while True:
             # Look for the last segment that starts from a lower sum; join it if the sum has since risen.
-            j = len(found) - 1
+            # Each segment links to the last one before it that starts lower, so no other is looked at.
             while j >= 0 and found[j][2] >= left:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= total:
                 break
-            first, left = found[j][0], found[j][2]
+            first, left, link = found[j][0], found[j][2], found[j][4]
             del found[j:]
-        found.append((first, place, left, total))
-    return [(first, last, right - left) for first, last, left, right in found]
+            j = link
+        found.append((first, place, left, total, j))
+    return [(first, last, right - left) for first, last, left, right, _ in found]
 
 
 class WordScores(dict):

@@ -20,7 +20,7 @@ PAGE_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block",
               ("allow", "org", "/fr/")]
 
 VARIABLE = r"\d|^[0-9a-f-]{16,}$|.{40,}"  # a segment with a digit, a long code or a long title
-DEPTH = 8  # segments below this depth do not split a branch further
+DEPTH = 8  # levels of a branch; what lies deeper is one segment
 WEIGHT = 4.0  # labels that the smoothing counts as much as a node's own
 PRIOR = 0.1  # blocked share where no label speaks
 REJECT = 0.7  # blocked share from which a template is rejected
@@ -45,7 +45,9 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 def template(path: Column) -> Column:
     """Segments of a path with wildcards for those that vary."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
-    return F.slice(F.transform(segments, lambda s: F.when(s.rlike(VARIABLE), F.lit("*")).otherwise(s)), 1, DEPTH)
+    segments = F.transform(segments, lambda s: F.when(s.rlike(VARIABLE), F.lit("*")).otherwise(s))
+    rest = F.array_join(F.slice(segments, DEPTH, F.greatest(F.size(segments), F.lit(1))), "/")
+    return F.when(F.size(segments) <= DEPTH, segments).otherwise(F.concat(F.slice(segments, 1, DEPTH - 1), F.array(rest)))
 
 
 def judge_templates(urls: DataFrame) -> DataFrame:
