@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm import decontamination, quality_classifier, secret_scan, sentencepiece_codec, similarity_join
-from rowsmith.llm.components import stored
+from rowsmith.llm.components import Scratch
 from rowsmith.llm.labelled import labelled_sample
 from rowsmith.sources.tables import read_table
 
@@ -64,7 +64,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each to the stored result of the one before it."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, before = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        own = Scratch(spark, name.replace(" ", "-"))
+        docs = own.store(stage(spark, docs, sf_dir))
+        if before:
+            before.drop()
+        before = own
     return docs
