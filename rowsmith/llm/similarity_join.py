@@ -105,17 +105,6 @@ def _sets(docs: DataFrame, words: int, runs: int) -> DataFrame:
     return docs.withColumn("_set", build.asNondeterministic()("text"))
 
 
-def _more_paths(runs: range):
-    """Function of the stored n-grams of sets that returns their paths in further runs."""
-
-    @F.pandas_udf("array<long>")
-    def build(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for sets in batches:
-            yield pd.Series([paths(np.frombuffer(grams, np.uint32).astype(np.uint64), runs) for grams in sets], dtype=object)
-
-    return build
-
-
 def compare(keys: np.ndarray, parts: np.ndarray, inside: np.ndarray, earlier: np.ndarray, grams: list[bytes],
             sketches: list[bytes], similarity: float) -> list[tuple[int, int, int]]:
     """For each set of a bucket that has links: its key, that of a set in its group, and its number of links.
@@ -236,14 +225,16 @@ def similar_classes(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     """
     # A pair can be missed by the usual runs, or by those for large buckets: both together as often as ``recall`` allows.
     runs, most_runs = (runs_for(1 - share * (1 - recall), similarity, depth) for share, depth in ((0.7, USUAL_DEPTH), (0.3, DEPTH)))
-    rows = _sets(docs.select("doc_id", "text"), words, runs)
-    rows = stored(rows.select("doc_id", F.xxhash64("text").alias("text_key"), F.monotonically_increasing_id().alias("row"), "_set.*"), "sets")
+    rows = _sets(docs.select("doc_id", "text"), words, max(runs, most_runs))
+    usual, more = F.slice("_set.paths", 1, runs * DEPTH).alias("paths"), F.slice("_set.paths", runs * DEPTH + 1, most_runs * DEPTH).alias("more_paths")
+    rows = stored(rows.select("doc_id", F.xxhash64("text").alias("text_key"), F.monotonically_increasing_id().alias("row"),
+                              "_set.set_key", "_set.grams", "_set.sketch", usual, more), "sets")
     firsts = rows.where("set_key is not null").groupBy("set_key").agg(F.min("row").alias("row"), F.min("doc_id").alias("low_id"))
     levels, meetings = Scratch(docs.sparkSession, "levels"), Scratch(docs.sparkSession, "meetings")
     buckets, deep = _buckets(rows.select("row", "paths").join(firsts, "row").select("set_key", "paths"), range(runs), largest, levels)
     if deep and most_runs > runs:
-        often = levels.store(rows.select("row", "grams").join(firsts.join(deep, "set_key", "left_semi"), "row")
-                             .select("set_key", _more_paths(range(runs, most_runs))("grams").alias("paths")))
+        often = levels.store(rows.select("row", F.col("more_paths").alias("paths")).join(firsts.join(deep, "set_key", "left_semi"), "row")
+                             .select("set_key", "paths"))
         buckets = buckets.union(_buckets(often, range(runs, most_runs), largest, levels)[0])
         runs = most_runs
     buckets = _with_earlier(buckets, runs)
