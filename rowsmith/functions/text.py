@@ -24,10 +24,12 @@ def letter_tokens(text: Column) -> Column:
 def space_tokens(text: Column) -> Column:
     """Cut ``text`` into lines, then each line at every single space; empty tokens are kept.
 
-    A line break separates tokens exactly as a space does, so this is one split at every line
-    break (CR LF counted once) or space, with no per-line arrays in between.
+    A line break separates tokens exactly as a space does, so line breaks (CR LF counted once) become
+    spaces, and one split at a plain character does the rest.
     """
-    return F.coalesce(F.split(text, r"\r\n|[\r\n ]", -1), F.array().cast("array<string>"))
+    for line_break in ("\r\n", "\n", "\r"):
+        text = F.replace(text, F.lit(line_break), F.lit(" "))
+    return F.coalesce(F.split(text, " ", -1), F.array().cast("array<string>"))
 
 
 # Characters with case (letters, and a few signs such as Roman numerals), and those that a capital sigma
