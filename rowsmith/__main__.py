@@ -12,12 +12,12 @@ import argparse
 import inspect
 
 from rowsmith.plans import (
-    customers, documents, orders, products, requests, rides, territories, user_functions, warehouse,
+    analysis, customers, documents, orders, products, reporting, requests, rides, territories, user_functions, warehouse,
 )
 from rowsmith.session import build_session
 from rowsmith.streaming import request_streams, ride_streams
 
-MODULES = [territories, orders, products, customers, requests, rides, documents, warehouse, user_functions,
+MODULES = [territories, orders, products, customers, requests, rides, documents, warehouse, reporting, analysis, user_functions,
            request_streams, ride_streams]
 
 

@@ -47,6 +47,11 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC day an instant falls in, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def line_amount(unitprice: Column, quantity: Column, discount: Column) -> Column:
     """Net amount of an order line, unitprice * quantity * (1 - discount), as exact DECIMAL(38,6)."""
     gross = unitprice * quantity.cast("decimal(10,0)")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsmith.session import ensure_checkpoint_dir
@@ -51,3 +52,29 @@ def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
     return df.withColumn("_k", key).orderBy("_k", *df.columns).limit(n).drop("_k")
+
+
+def values_at(df: DataFrame, column: str, positions: list[int]) -> list:
+    """The values at ``positions`` (1 is the smallest) when ``column`` is sorted, repeats and all.
+
+    Nulls are left out, and so are positions beyond the last value. Equal values are counted before they
+    are moved, then ranges of values are laid out as in ``ranked``; only the ranges that hold a wanted
+    position are sorted. One sum per range and the values found reach the driver.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    placed = counts.repartitionByRange("value").checkpoint(eager=True).withColumn("range", F.spark_partition_id())
+    sizes = sorted(map(tuple, placed.groupBy("range").agg(F.sum("n")).collect()))
+    ends = list(accumulate(size for _, size in sizes))
+    wanted: dict[int, list[int]] = {}  # by range: positions inside it
+    for position in positions:
+        at = bisect_left(ends, position)
+        if 0 < position and at < len(ends):
+            wanted.setdefault(sizes[at][0], []).append(position - ends[at] + sizes[at][1])
+    if not wanted:
+        return []
+    inside = F.create_map(*(F.lit(x) for part, places in wanted.items() for x in (part, places)))
+    upto = F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    found = placed.where(F.col("range").isin(list(wanted))).withColumn("upto", upto)
+    hits = F.filter(inside[F.col("range")], lambda p: (p <= F.col("upto")) & (p > F.col("upto") - F.col("n")))
+    return [r.value for r in found.select("value", F.explode(hits)).orderBy("value").collect()]

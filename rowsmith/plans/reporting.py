@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 
 from rowsmith.functions.records import line_amount
 from rowsmith.operators.joins import broadcast_if_small, lookup, one_per_key
-from rowsmith.plans.common import computed_once, keep_side_output, output_path, report, trade_database
+from rowsmith.plans.common import Unreconciled, computed_once, keep_side_output, output_path, report, trade_database
 from rowsmith.plans.requests import distinct_messages
 from rowsmith.sources.catalog import ensure_partitioned_table, store_bucketed
 from rowsmith.sources.tables import TRADE_TABLES, read_table
@@ -20,10 +20,6 @@ MART_COLUMNS = ("shipcountry STRING, categoryid BIGINT, category_name STRING, or
 PRODUCT_PAGE_PATTERN = r"\AGET /products/([0-9]+) HTTP/[0-9]+\.[0-9]+\z"
 
 
-class Unreconciled(RuntimeError):
-    """Raised when a job's outputs do not account for every input row."""
-
-
 def _or_zero(total: Column, kind: str) -> Column:
     return F.coalesce(total, F.lit(0)).cast(kind)
 

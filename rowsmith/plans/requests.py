@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.parse import with_shared
-from rowsmith.functions.records import utc_hour
+from rowsmith.functions.records import utc_day, utc_hour
 from rowsmith.operators.aggregates import distinct_count_estimate
 from rowsmith.operators.grouping import sessions
 from rowsmith.sources.tables import read_table
@@ -19,6 +19,9 @@ from rowsmith.sources.tables import read_table
 # A request line: upper-case method, one space, a path starting with '/', one space, HTTP/<n>.<n>.
 REQUEST_LINE_PATTERN = r"\A([A-Z]+) (/\S*) HTTP/([0-9]+\.[0-9]+)\z"
 
+# A request for a product page, the cart or the checkout; the group is the path.
+SHOP_PAGE_PATTERN = r"\AGET (/products/[0-9]+|/cart|/checkout) HTTP/[0-9]+\.[0-9]+\z"
+
 # Grouped count of request rows per response code.
 RESPONSE_COUNT_SQL = """
 SELECT http_response, COUNT(*) AS count
@@ -103,3 +106,21 @@ def request_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> D
     messages = distinct_messages(_requests(spark, root), ["user_id", "event_timestamp"])
     found = sessions(messages, ["user_id"], "event_timestamp", F.make_dt_interval(mins=F.lit(gap_minutes)))
     return found.select("user_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"), F.col("n").alias("requests"))
+
+
+def request_purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: users who saw a product page, of those who then saw the cart, and of those who then checked out.
+
+    Each step must be later than the first time of the step before it. Only first and last times matter, so
+    copies of a message need not be dropped, and a busy user's requests are reduced where they are read.
+    """
+    path = F.regexp_extract("http_request", SHOP_PAGE_PATTERN, 1)
+    pages = _requests(spark, root).where(F.col("http_response").between(200, 399) & F.col("user_id").isNotNull()).select(
+        utc_day(F.col("event_timestamp")).alias("day"), "user_id", F.col("event_timestamp").alias("at"), path.alias("path")).where("path != ''")
+    visits = pages.groupBy("day", "user_id").agg(
+        F.min(F.when(F.col("path").startswith("/products/"), F.col("at"))).alias("viewed"),
+        F.max(F.when(F.col("path") == "/checkout", F.col("at"))).alias("last_checkout")).where("viewed IS NOT NULL")
+    carts = pages.where("path = '/cart'").join(visits, ["day", "user_id"]).where("at > viewed").groupBy("day", "user_id").agg(
+        F.min("at").alias("carted"))
+    return visits.join(carts, ["day", "user_id"], "left").groupBy("day").agg(
+        F.count("*").alias("viewers"), F.count("carted").alias("carts"), F.count_if(F.col("last_checkout") > F.col("carted")).alias("checkouts"))

@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.plans.common import output_path, report, run_database
+from rowsmith.operators.constraints import Constraints, mark_broken, mark_repeated
+from rowsmith.plans.common import Unreconciled, computed_once, keep_side_output, output_path, report, run_database, trade_database
 from rowsmith.sources import files
 from rowsmith.sources.catalog import copy_as, ensure_database, ensure_table, overwrite_table, write_if_empty
 from rowsmith.sources.irregular import read_monthly_rates
@@ -15,6 +16,16 @@ from rowsmith.sources.tables import TRADE_TABLES, read_table, schema_of
 
 # Formats each trade table is converted to.
 CONVERT_FORMATS = ["orc", "parquet", "avro", "json"]
+# What the trade tables promise; each table refers only to tables before it.
+TRADE_CONSTRAINTS = {
+    "regions": Constraints(("regionid", "regionname"), ("regionid",)),
+    "territories": Constraints(("territoryid", "territoryname", "regionid"), ("territoryid",), {"regionid": "regions"}),
+    "categories": Constraints(("category_id", "category_name"), ("category_id",)),
+    "products": Constraints(("productid", "productname", "discontinued"), ("productid",), {"categoryid": "categories"}),
+    "order_headers": Constraints(("orderid",), ("orderid",)),
+    "order_details": Constraints(("orderid", "productid", "unitprice", "quantity", "discount"), ("orderid", "productid"),
+                                 {"orderid": "order_headers", "productid": "products"}),
+}
 # Delimited text formats of the same conversion.
 DELIMITED_FORMATS = ["csv", "tsv"]
 
@@ -45,6 +56,43 @@ def trade_tables_load(spark: SparkSession, root: str, database: str = "trade") -
     return result
 
 
+def trade_tables_constrained_load(spark: SparkSession, root: str, database: str | None = None, out: str | None = None) -> DataFrame:
+    """Load the trade tables so that together they keep ``TRADE_CONSTRAINTS``; returns counts per table.
+
+    A row is rejected if a required column is null, else if it refers to a key that isn't loaded, else if
+    another row with its key is loaded. The tables of ``database`` (by default ``trade_checked``) are created
+    when absent and their rows replaced. Rejected rows are written with their table and reason, as JSON. All
+    rows are checked before the first table is replaced; the job fails if the outputs don't add up to the input.
+    """
+    base = output_path(spark, "trade_tables_constrained_load", out)
+    database = database or trade_database(spark, "trade_checked")
+    known, checked, rejected, sizes = {}, {}, None, None
+    for name, rules in TRADE_CONSTRAINTS.items():
+        source = read_table(spark, root, name)
+        numbered = mark_broken(source, rules, known).withColumn("row_id", F.monotonically_increasing_id())
+        stored = computed_once(numbered, f"{base}/checked/{name}")
+        known[name] = stored.where("reason IS NULL").select(rules.key[0]).distinct()
+        checked[name] = mark_repeated(stored, rules.key, "row_id")
+        row = F.to_json(F.struct(*source.columns), {"ignoreNullFields": "false"})
+        broken = checked[name].where("reason IS NOT NULL").select(F.lit(name).alias("table_name"), "reason", row.alias("row"))
+        size = source.agg(F.count("*").alias("input_rows")).select(F.lit(name).alias("table_name"), "input_rows")
+        rejected, sizes = (broken, size) if rejected is None else (rejected.union(broken), sizes.union(size))
+    rejected = keep_side_output("trade_tables_constrained_load", "rejected", computed_once(rejected, f"{base}/rejected"))
+
+    outcomes = rejected.select("table_name", "reason")
+    for name, rows in checked.items():
+        ensure_table(spark, f"{database}.{name}", schema_of(name))
+        loaded = overwrite_table(rows.where("reason IS NULL"), f"{database}.{name}")
+        outcomes = outcomes.union(loaded.select(F.lit(name), F.lit("loaded_rows")))
+    kinds = ["loaded_rows", "null_rows", "orphan_rows", "repeated_rows"]
+    counts = outcomes.groupBy("table_name").agg(*(F.count_if(F.col("reason") == kind).alias(kind) for kind in kinds))
+    result = computed_once(sizes.join(counts, "table_name", "left").fillna(0), f"{base}/counts")
+    wrong = result.where(" + ".join(kinds) + " != input_rows").collect()
+    if wrong:
+        raise Unreconciled(f"loaded and rejected rows are not all rows: {wrong}")
+    return result
+
+
 def regions_write_if_empty(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Write regions to ``table`` only when it is absent or empty; returns the table."""
     target = table or f"{run_database(spark, 'regions')}.regions"
