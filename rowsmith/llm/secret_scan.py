@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _constants as kind, _parser as parser
 
@@ -121,22 +122,44 @@ def candidates(index: DataFrame, asked: dict[str, Alternatives], key: list[str],
     return met.where("count = size").groupBy(*key).agg(F.collect_set("rule").alias(into))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running_totals(lengths: Column) -> Column:
+    """The sum of an array of integers up to each element.
+
+    Appending to an array copies it. So the array is summed in blocks as long as there are blocks, which
+    keeps copies short for texts with very many matches.
+    """
+    def totals(values: Column) -> Column:
+        start = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("sums"))
+        add = lambda done, x: F.struct((done["sum"] + x).alias("sum"), F.concat(done["sums"], F.array(done["sum"] + x)).alias("sums"))
+        return F.aggregate(values, start, add, lambda done: done["sums"])
+
+    size = F.ceil(F.sqrt(F.size(lengths))).cast("int")
+    starts = F.when(F.size(lengths) > 0, F.sequence(F.lit(1), F.size(lengths), F.greatest(size, F.lit(1)))).otherwise(F.array().cast("array<int>"))
+    blocks = F.transform(starts, lambda start: totals(F.slice(lengths, start, size)))
+    return _with(blocks, lambda sums: _with(
+        totals(F.transform(sums, lambda block: F.element_at(block, -1))), lambda ends: F.flatten(F.transform(
+            sums, lambda block, n: F.transform(block, lambda x: x + F.coalesce(F.get(ends, n - 1), F.lit(0)))))))
+
+
 def spans(text: Column, rule: Rule) -> Column:
-    """Matches of a rule as structs ``start``, ``end`` (exclusive) and ``kind``, in code points."""
+    """Matches of a rule as structs ``start`` and ``end`` (exclusive), in code points."""
     chained = F.lit(rf"(?s)\G(.*?)({rule.regex})")  # from the end of one match to the end of the next
     part = lambda group: F.regexp_extract_all(text, chained, F.lit(group))
-    value = part(rule.value + 2)
-    rows = F.arrays_zip(part(1).alias("gap"), part(2).alias("hit"), value.alias("value"))
-
-    def add(found: Column, row: Column) -> Column:
-        start = found["at"] + F.length(row["gap"])
-        end = start + F.length(row["hit"])
-        span = F.struct(start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(F.length(row["value"]) >= rule.least, F.concat(found["spans"], F.array(span)))
-                        .otherwise(found["spans"]).alias("spans"))
-
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-    return F.aggregate(rows, none, add, lambda found: found["spans"])
+    length = lambda group: F.transform(part(group), F.length)
+    rows = F.arrays_zip(length(1).alias("gap"), length(2).alias("hit"), length(rule.value + 2).alias("value"))
+
+    def placed(rows: Column) -> Column:
+        ends = running_totals(F.transform(rows, lambda row: row["gap"] + row["hit"]))
+        found = F.zip_with(rows, ends, lambda row, end: F.struct(
+            (end - row["hit"]).alias("start"), end.alias("end"), (row["value"] >= rule.least).alias("fits")))
+        return F.transform(F.filter(found, lambda s: s["fits"]), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+
+    return _with(rows, placed)
 
 
 def find_secrets(docs: DataFrame, rules: list[Rule] = RULES, into: str = "secrets") -> DataFrame:
