@@ -1,7 +1,8 @@
 """Filter URLs by host and path rules, and by templates learned from labelled URLs.
 
-The paths of a host form a tree. Segments that vary from page to page become wildcards, so pages made
-from one template share a branch. Walking down a branch, each node's share of blocked labels is
+The paths of a host form a tree. At each place of a path, segments that many of the host's URLs share stay
+as they are; the others vary from page to page and become wildcards, so pages made from one template
+share a branch. Walking down a branch, each node's share of blocked labels is
 smoothed towards that of the node above it; a node that doesn't differ from it statistically is merged
 into it. Labels speak for an unlabelled branch only if at least two of its siblings have some.
 """
@@ -13,13 +14,14 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.llm.components import free_names
 from rowsmith.sources.tables import read_table
 
 # Rules of the page filter: verdict, host (with its subdomains) and how the path starts.
 PAGE_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
               ("allow", "org", "/fr/")]
 
-VARIABLE = r"\d|^[0-9a-f-]{16,}$|.{40,}"  # a segment with a digit, a long code or a long title
+SHARED = 0.01  # share of a host's URLs of the same depth that a fixed segment has; so at most 100 are fixed at a place
 DEPTH = 8  # levels of a branch; what lies deeper is one segment
 WEIGHT = 4.0  # labels that the smoothing counts as much as a node's own
 PRIOR = 0.1  # blocked share where no label speaks
@@ -36,20 +38,40 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
     """Struct (verdict, rule) of the longest rule that fits, else null."""
     ordered = sorted(rules, key=lambda r: len(r[1] + r[2]), reverse=True)
-    return F.coalesce(F.lit(None), *(
+    return F.coalesce(F.lit(None).cast("struct<verdict:string,rule:string>"), *(
         F.when(((host == h) | host.endswith(f".{h}")) & path.startswith(p),
                F.struct(F.lit(verdict).alias("verdict"), F.lit(h + p).alias("rule")))
         for verdict, h, p in ordered))
 
 
-def template(path: Column) -> Column:
-    """Segments of a path with wildcards for those that vary."""
+def path_segments(path: Column) -> Column:
+    """The segments of a path; those from level ``DEPTH`` on are one."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
-    segments = F.transform(segments, lambda s: F.when(s.rlike(VARIABLE), F.lit("*")).otherwise(s))
     rest = F.array_join(F.slice(segments, DEPTH, F.greatest(F.size(segments), F.lit(1))), "/")
     return F.when(F.size(segments) <= DEPTH, segments).otherwise(F.concat(F.slice(segments, 1, DEPTH - 1), F.array(rest)))
 
 
+def fixed_segments(urls: DataFrame) -> DataFrame:
+    """Per ``host`` and ``depth`` of its paths: ``fixed``, the segments with their places that don't vary.
+
+    ``urls`` has ``host`` and ``segments``. A segment is fixed at its place if several different URLs of the
+    host and depth have it there, and at least the share ``SHARED`` of them.
+    """
+    depth = F.size("segments").alias("depth")
+    places = urls.distinct().select("host", depth, F.posexplode("segments").alias("place", "segment"))
+    values = places.groupBy("host", "depth", "place", "segment").agg(F.count("*").alias("n"))
+    # Every URL has one segment at the first place, so the counts there add up to the number of URLs.
+    sizes = values.where("place = 0").groupBy("host", "depth").agg(F.sum("n").alias("urls"))
+    common = values.where("n > 1").join(sizes, ["host", "depth"]).where(F.col("n") >= SHARED * F.col("urls"))
+    return common.groupBy("host", "depth").agg(F.collect_list(F.struct("place", "segment")).alias("fixed"))
+
+
+def template(segments: Column, fixed: Column) -> Column:
+    """``segments`` with a wildcard for each that isn't among ``fixed``."""
+    stays = lambda s, place: F.exists(fixed, lambda f: (f["place"] == place) & (f["segment"] == s))
+    return F.transform(segments, lambda s, place: F.when(stays(s, place), s).otherwise("*"))
+
+
 def judge_templates(urls: DataFrame) -> DataFrame:
     """Verdict of each template from ``urls`` with ``host``, ``template`` and ``label`` (block, allow or null).
 
@@ -86,23 +108,33 @@ def judge_templates(urls: DataFrame) -> DataFrame:
         "verdict", F.when(F.col("blocked") >= REJECT, "block").otherwise("allow"))
 
 
-def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], url: str = "url", into: str = "judged") -> DataFrame:
+def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], url: str = "url", into: str = "judged",
+                label: str | None = None) -> DataFrame:
     """Add struct ``into`` with ``host``, ``path``, ``rule`` and ``verdict`` of each URL.
 
-    A rule that fits decides, and labels its URLs for learning; templates judge the rest. Null URLs and
-    those without ``://`` have an empty host and path and are allowed. Repeated rows stay repeated; a
-    column already named ``into`` is replaced.
+    A rule that fits decides, and labels its URLs for learning; templates judge the rest. Column ``label``
+    can give more URLs a label, ``block`` or ``allow``; others count as none. Null URLs and those without
+    ``://`` have an empty host and path and are judged by their labels, so without any they are allowed.
+    Repeated rows stay repeated; a column already named ``into`` is replaced.
     """
+    rule, segments, depth, fixed, own, host_of, of, learned_verdict = free_names(
+        pages.withColumn(into, F.lit(None)), "rule", "segments", "depth", "fixed", "template", "host_of", "template_of", "learned")
     host, path = url_parts(F.col(url))
-    parts = pages.withColumn(into, F.struct(host.alias("host"), path.alias("path")))
-    parts = parts.withColumn("_rule", fitting_rule(F.col(f"{into}.host"), F.col(f"{into}.path"), rules))
-    parts = parts.withColumn("_template", template(F.col(f"{into}.path")))
-    learned = judge_templates(parts.select(F.col(f"{into}.host").alias("host"), F.col("_template").alias("template"),
-                                           F.col("_rule.verdict").alias("label")))
-    learned = learned.select(F.col("host").alias("_host"), F.col("template").alias("_template_of"), F.col("verdict").alias("_verdict"))
-    joined = parts.join(learned, (F.col(f"{into}.host") == F.col("_host")) & (F.col("_template") == F.col("_template_of")), "left")
-    judged = F.struct(f"{into}.host", f"{into}.path", "_rule.rule", F.coalesce("_rule.verdict", "_verdict").alias("verdict"))
-    return joined.withColumn(into, judged).drop("_rule", "_template", "_host", "_template_of", "_verdict")
+    given = F.when(F.col(label).isin("block", "allow"), F.col(label)) if label else F.lit(None).cast("string")
+    # The label is read before ``into`` may replace its column.
+    judged = F.struct(host.alias("host"), path.alias("path"), given.alias("label"))
+    parts = pages.withColumn(into, judged).withColumn(rule, fitting_rule(F.col(f"{into}.host"), F.col(f"{into}.path"), rules))
+    parts = parts.withColumn(segments, path_segments(F.col(f"{into}.path")))
+    shared = fixed_segments(parts.select(F.col(f"{into}.host").alias("host"), F.col(segments).alias("segments")))
+    shared = shared.select(F.col("host").alias(host_of), F.col("depth").alias(depth), F.col("fixed").alias(fixed))
+    parts = parts.join(shared, (F.col(f"{into}.host") == F.col(host_of)) & (F.size(segments) == F.col(depth)), "left")
+    parts = parts.withColumn(own, template(F.col(segments), F.coalesce(fixed, F.array()))).drop(host_of, depth, fixed, segments)
+    learned = judge_templates(parts.select(F.col(f"{into}.host").alias("host"), F.col(own).alias("template"),
+                                           F.coalesce(f"{rule}.verdict", f"{into}.label").alias("label")))
+    learned = learned.select(F.col("host").alias(host_of), F.col("template").alias(of), F.col("verdict").alias(learned_verdict))
+    joined = parts.join(learned, (F.col(f"{into}.host") == F.col(host_of)) & (F.col(own) == F.col(of)), "left")
+    verdict = F.coalesce(f"{rule}.verdict", learned_verdict).alias("verdict")
+    return joined.withColumn(into, F.struct(f"{into}.host", f"{into}.path", f"{rule}.rule", verdict)).drop(rule, own, host_of, of, learned_verdict)
 
 
 def page_urls(spark: SparkSession, root: str) -> DataFrame:
