@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm.components import free_names
+from rowsmith.llm.components import free_names, stored
 from rowsmith.sources.tables import read_table
 
 # Rules of the page filter: verdict, host (with its subdomains) and how the path starts.
@@ -126,7 +126,8 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], url: str =
     parts = pages.withColumn(into, judged).withColumn(rule, fitting_rule(F.col(f"{into}.host"), F.col(f"{into}.path"), rules))
     parts = parts.withColumn(segments, path_segments(F.col(f"{into}.path")))
     shared = fixed_segments(parts.select(F.col(f"{into}.host").alias("host"), F.col(segments).alias("segments")))
-    shared = shared.select(F.col("host").alias(host_of), F.col("depth").alias(depth), F.col("fixed").alias(fixed))
+    # Stored, so that its size is known: it is sent to all tasks if small, and else the rows of a busy host can be split.
+    shared = stored(shared.select(F.col("host").alias(host_of), F.col("depth").alias(depth), F.col("fixed").alias(fixed)), "fixed-segments")
     parts = parts.join(shared, (F.col(f"{into}.host") == F.col(host_of)) & (F.size(segments) == F.col(depth)), "left")
     parts = parts.withColumn(own, template(F.col(segments), F.coalesce(fixed, F.array()))).drop(host_of, depth, fixed, segments)
     learned = judge_templates(parts.select(F.col(f"{into}.host").alias("host"), F.col(own).alias("template"),
