@@ -31,8 +31,9 @@ class Constraints:
 def mark_broken(df: DataFrame, rules: Constraints, known: dict[str, DataFrame], into: str = "reason") -> DataFrame:
     """Add column ``into``: ``null_rows`` or ``orphan_rows`` for a row that breaks such a rule, else null.
 
-    ``known`` holds, by table, one column with each key that may be referred to, once. Those are joined as
-    they are if small; otherwise a key with very many referring rows is left to adaptive execution to split.
+    ``known`` holds, by table, one column with each key that may be referred to, once. Give stored tables:
+    their size is known, so small ones are broadcast, and in joins with larger ones adaptive execution can
+    split the rows of a key that very many refer to.
     """
     marked, orphan = df, F.lit(False)
     for n, (column, table) in enumerate(rules.references.items()):
@@ -44,12 +45,15 @@ def mark_broken(df: DataFrame, rules: Constraints, known: dict[str, DataFrame],
     return marked.select(*df.columns, F.when(missing, NULL).when(orphan, ORPHAN).alias(into))
 
 
-def mark_repeated(df: DataFrame, key: tuple[str, ...], row_id: str, reason: str = "reason") -> DataFrame:
-    """Set ``reason`` to ``repeated_rows`` for all but one of the rows with a key and no reason yet.
+def repeated_keys(df: DataFrame, key: tuple[str, ...], row_id: str, reason: str = "reason") -> DataFrame:
+    """Keys of several rows without a ``reason``, with ``_first``, the lowest ``row_id`` (a stored unique number) among them."""
+    return df.where(F.col(reason).isNull()).groupBy(*key).agg(F.min(row_id).alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
 
-    The row with the lowest ``row_id``, a stored unique number, stays. Only keys that do occur again are
-    joined back to the rows, so a table with few repeats isn't moved.
+
+def mark_repeated(df: DataFrame, again: DataFrame, key: tuple[str, ...], row_id: str, reason: str = "reason") -> DataFrame:
+    """Set ``reason`` to ``repeated_rows`` for all but the first row of each of the ``repeated_keys`` in ``again``.
+
+    Only keys that do occur again are joined back to the rows, so a table with few repeats isn't moved.
     """
-    again = df.where(F.col(reason).isNull()).groupBy(*key).agg(F.min(row_id).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
     repeated = F.when(F.col(row_id) != F.col("_first"), REPEATED)
-    return df.join(again, list(key), "left").select(*(F.coalesce(reason, repeated).alias(c) if c == reason else c for c in df.columns))
+    return df.join(broadcast_if_small(again), list(key), "left").select(*(F.coalesce(reason, repeated).alias(c) if c == reason else c for c in df.columns))

@@ -15,14 +15,16 @@ SCORES = 5  # grades of a customer score
 BASKET_PART = 1_000  # products of one order that a task pairs with all others of the order
 
 
-def stock_reorder_list(spark: SparkSession, root: str) -> DataFrame:
+def stock_reorder_list(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Products in the range whose stock and incoming units, less what open orders need, are below the reorder level.
 
-    An order is open if it has a header and none of its headers has a shipped date.
+    An order is open if it has a header and none of its headers has a shipped date. Ids of
+    open orders, a small part of all, are stored in ``out``.
     """
     headers = read_table(spark, root, "order_headers")
     open_orders = headers.groupBy("orderid").agg(F.count("shippeddate").alias("shipped")).where("shipped = 0")
-    reserved = read_table(spark, root, "order_details").join(open_orders, "orderid", "left_semi").groupBy("productid").agg(
+    open_orders = computed_once(open_orders.select("orderid"), output_path(spark, "stock_reorder_list", out))
+    reserved = read_table(spark, root, "order_details").join(broadcast_if_small(open_orders), "orderid", "left_semi").groupBy("productid").agg(
         F.sum("quantity").alias("reserved"))
     products = read_table(spark, root, "products").where("discontinued = 0")
     units = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint")

@@ -14,6 +14,8 @@ from rowsmith.functions.parse import with_shared
 from rowsmith.functions.records import utc_day, utc_hour
 from rowsmith.operators.aggregates import distinct_count_estimate
 from rowsmith.operators.grouping import sessions
+from rowsmith.operators.joins import broadcast_if_small
+from rowsmith.plans.common import computed_once, output_path
 from rowsmith.sources.tables import read_table
 
 # A request line: upper-case method, one space, a path starting with '/', one space, HTTP/<n>.<n>.
@@ -108,11 +110,13 @@ def request_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> D
     return found.select("user_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"), F.col("n").alias("requests"))
 
 
-def request_purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
+def request_purchase_funnel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per UTC day: users who saw a product page, of those who then saw the cart, and of those who then checked out.
 
     Each step must be later than the first time of the step before it. Only first and last times matter, so
     copies of a message need not be dropped, and a busy user's requests are reduced where they are read.
+    Those times are stored in ``out``; as a table of known size they meet the cart requests without
+    gathering a busy user's in one task.
     """
     path = F.regexp_extract("http_request", SHOP_PAGE_PATTERN, 1)
     pages = _requests(spark, root).where(F.col("http_response").between(200, 399) & F.col("user_id").isNotNull()).select(
@@ -120,7 +124,8 @@ def request_purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
     visits = pages.groupBy("day", "user_id").agg(
         F.min(F.when(F.col("path").startswith("/products/"), F.col("at"))).alias("viewed"),
         F.max(F.when(F.col("path") == "/checkout", F.col("at"))).alias("last_checkout")).where("viewed IS NOT NULL")
-    carts = pages.where("path = '/cart'").join(visits, ["day", "user_id"]).where("at > viewed").groupBy("day", "user_id").agg(
+    visits = computed_once(visits, output_path(spark, "request_purchase_funnel", out))
+    carts = pages.where("path = '/cart'").join(broadcast_if_small(visits), ["day", "user_id"]).where("at > viewed").groupBy("day", "user_id").agg(
         F.min("at").alias("carted"))
     return visits.join(carts, ["day", "user_id"], "left").groupBy("day").agg(
         F.count("*").alias("viewers"), F.count("carted").alias("carts"), F.count_if(F.col("last_checkout") > F.col("carted")).alias("checkouts"))

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.operators.constraints import Constraints, mark_broken, mark_repeated
+from rowsmith.operators.constraints import Constraints, mark_broken, mark_repeated, repeated_keys
 from rowsmith.plans.common import Unreconciled, computed_once, keep_side_output, output_path, report, run_database, trade_database
 from rowsmith.sources import files
 from rowsmith.sources.catalog import copy_as, ensure_database, ensure_table, overwrite_table, write_if_empty
@@ -71,8 +71,10 @@ def trade_tables_constrained_load(spark: SparkSession, root: str, database: str
         source = read_table(spark, root, name)
         numbered = mark_broken(source, rules, known).withColumn("row_id", F.monotonically_increasing_id())
         stored = computed_once(numbered, f"{base}/checked/{name}")
-        known[name] = stored.where("reason IS NULL").select(rules.key[0]).distinct()
-        checked[name] = mark_repeated(stored, rules.key, "row_id")
+        if any(name in other.references.values() for other in TRADE_CONSTRAINTS.values()):
+            known[name] = computed_once(stored.where("reason IS NULL").select(rules.key[0]).distinct(), f"{base}/keys/{name}")
+        again = computed_once(repeated_keys(stored, rules.key, "row_id"), f"{base}/repeated/{name}")
+        checked[name] = mark_repeated(stored, again, rules.key, "row_id")
         row = F.to_json(F.struct(*source.columns), {"ignoreNullFields": "false"})
         broken = checked[name].where("reason IS NOT NULL").select(F.lit(name).alias("table_name"), "reason", row.alias("row"))
         size = source.agg(F.count("*").alias("input_rows")).select(F.lit(name).alias("table_name"), "input_rows")
