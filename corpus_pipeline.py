@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rowsmith.llm import decontamination, quality_classifier, secret_scan, sentencepiece_codec, similarity_join
 from rowsmith.llm.components import Scratch
 from rowsmith.llm.labelled import labelled_sample
+from rowsmith.session import limit_batches
 from rowsmith.sources.tables import read_table
 
 LEAST_QUALITY = 0.3
@@ -24,6 +25,7 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on ``labels``, doesn't reject."""
+    limit_batches(spark)
     sample = labelled_sample(docs, read_table(spark, sf_dir, "labels"), "quality", folds=1, held_out=-1)
     scored = quality_classifier.score_quality(docs, quality_classifier.fit_sample(sample), "_quality")
     return scored.where(F.col("_quality") >= LEAST_QUALITY).drop("_quality")
@@ -31,11 +33,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of copies and near copies."""
+    limit_batches(spark)
     return similarity_join.drop_similar(docs)
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of ``benchmark``; those that are mostly such passages go."""
+    limit_batches(spark)
     return _counted(decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark")))
 
 
@@ -46,6 +50,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
+    limit_batches(spark)
     codec = sentencepiece_codec.PieceCodec.from_file(sentencepiece_codec.default_model())
     coded = sentencepiece_codec.decode(sentencepiece_codec.encode(docs, codec), codec)
     text = F.replace(F.coalesce("text", F.lit("")), F.lit(sentencepiece_codec.SPACE), F.lit(" "))
